@@ -107,7 +107,7 @@ def scd2_apply(history: DataFrame | None, rows: DataFrame, snapshots: DataFrame,
     """
     open_end = F.lit(S.OPEN_END).cast("timestamp_ntz")
     snaps = snapshots.select("file_name", "file_dt", "seq", "next_dt")
-    listed = (rows.join(file_catalog(snaps), "file_name")
+    listed = (rows.select("file_name", key, *tracked).join(file_catalog(snaps), "file_name")
               .select(key, *tracked, "seq", F.col("file_dt").cast("timestamp_ntz").alias("_from")))
     closed = None
     if history is not None:
@@ -153,7 +153,7 @@ def snapshot_changes(rows: DataFrame, snapshots: DataFrame, key: str, tracked: S
     """
     snaps = snapshots.select("file_name", "file_dt", "seq")
     values = F.array_sort(F.collect_set(F.struct(*[F.col(c) for c in tracked])))
-    per_key = (rows.join(file_catalog(snaps), "file_name")
+    per_key = (rows.select("file_name", key, *tracked).join(file_catalog(snaps), "file_name")
                .groupBy(key, "seq").agg(values.alias("_vals")))
     w = Window.partitionBy(key).orderBy("seq")
     marked = (per_key.withColumn("_prev_seq", F.lag("seq").over(w))

@@ -111,8 +111,8 @@ def probing_ends(frames: DataFrame, span_micros: int = PROBING_SPAN_MICROS,
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     window_start = (F.floor(F.col("_bucket") / F.lit(_DAY_HOURS)) * F.lit(_DAY_HOURS * MICROS_PER_HOUR)
                     - F.lit(span_micros))
-    continues = ((F.col("_prev_res") == S.REJECT) & F.col("amt").isNotNull() & F.col("_prev_amt").isNotNull()
-                 & (F.col("amt") < F.col("_prev_amt")))
+    continues = F.coalesce((F.col("_prev_res") == S.REJECT) & F.col("amt").isNotNull()
+                           & F.col("_prev_amt").isNotNull() & (F.col("amt") < F.col("_prev_amt")), F.lit(False))
     starts = (F.col("_prev_us").isNull() | (F.col("_prev_us") < window_start) | ~continues)
     eligible = ~F.col("_sentinel") & (F.col("_us") >= window_start)
     marked = (frames.withColumn("_prev_us", F.lag("_us").over(w))

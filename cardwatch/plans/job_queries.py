@@ -42,6 +42,7 @@ def _load_everything(spark: SparkSession, data_dir: str, label: str):
 def create_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the warehouse twice over the same folder; the second run changes nothing."""
     inputs, wh = _fresh(spark, data_dir, "create")
+    wh.create()
     return wh.create()
 
 

@@ -54,11 +54,12 @@ class FeedCatalog:
         return files.join(file_catalog(self.files.select("file_name", "received_at")), "file_name")
 
 
-def new_warehouse(inputs: Inputs, root: str, ledger: DataFrame | None = None) -> Warehouse:
+def new_warehouse(inputs: Inputs, root: str, ledger: DataFrame | None = None,
+                  register: bool = False) -> Warehouse:
     """Create a warehouse (idempotently) and optionally seed its ledger."""
     checkpoint_root(inputs.spark)
     wh = Warehouse(inputs.spark, root)
-    wh.create()
+    wh.create(register=register)
     if ledger is not None:
         wh.append(ledger, "load_ledger")
     return wh
@@ -69,7 +70,7 @@ def record_files(wh: Warehouse, files: DataFrame, feed: str, now: dt.datetime) -
     rows = files.select(F.lit(feed).alias("source_name"), "file_dt", F.col("file_name").alias("filename"),
                         F.lit(now).cast("timestamp_ntz").alias("processed_at"), F.lit("DONE").alias("status"))
     done = wh.read("load_ledger").select("source_name", "filename")
-    wh.append(rows.join(done, ["source_name", "filename"], "left_anti").checkpoint(eager=True), "load_ledger")
+    wh.append(rows.join(done, ["source_name", "filename"], "left_anti"), "load_ledger")
 
 
 def update_last_dates(wh: Warehouse, loaded: DataFrame) -> None:
@@ -77,7 +78,7 @@ def update_last_dates(wh: Warehouse, loaded: DataFrame) -> None:
     latest = loaded.groupBy(F.col("feed").alias("source_name")).agg(
         F.max_by("file_dt", "load_rank").alias("last_dt"))
     kept = wh.read("last_dates").join(latest.select("source_name"), "source_name", "left_anti")
-    wh.write_snapshot(kept.unionByName(latest).checkpoint(eager=True), "last_dates")
+    wh.write_snapshot(kept.unionByName(latest), "last_dates")
 
 
 def seed_last_dates(wh: Warehouse) -> None:
@@ -85,7 +86,7 @@ def seed_last_dates(wh: Warehouse) -> None:
     led = wh.read("load_ledger")
     latest = led.groupBy("source_name").agg(
         F.max_by("file_dt", F.struct("processed_at", "file_dt")).alias("last_dt"))
-    wh.write_snapshot(latest.checkpoint(eager=True), "last_dates")
+    wh.write_snapshot(latest, "last_dates")
 
 
 # -- dimensions -------------------------------------------------------------------
@@ -95,7 +96,7 @@ def sync_dimensions(wh: Warehouse, inputs: Inputs, names: Iterable[str] = tuple(
     for name in names:
         merge, extracts = DIMENSIONS[name]
         current = wh.read(name) if wh.has_version(name) else None
-        wh.write_snapshot(merge(extracts(inputs), current).checkpoint(eager=True), name)
+        wh.write_snapshot(merge(extracts(inputs), current), name)
 
 
 # -- feeds --------------------------------------------------------------------------
@@ -110,10 +111,8 @@ def load_terminal_files(wh: Warehouse, inputs: Inputs, files: DataFrame, now: dt
     snapshots = M.number_snapshots(todo, order).checkpoint(eager=True)
     if snapshots.limit(1).count():
         current = wh.read("terminal_history") if wh.has_version("terminal_history") else None
-        history = M.scd2_apply(current, staged, snapshots).checkpoint(eager=True)
-        wh.write_snapshot(history, "terminal_history")
-        wh.write_snapshot(applied.unionByName(todo.select("file_name", "file_dt")).checkpoint(eager=True),
-                          "terminal_history_applied")
+        wh.write_snapshot(M.scd2_apply(current, staged, snapshots), "terminal_history")
+        wh.write_snapshot(applied.unionByName(snapshots.select("file_name", "file_dt")), "terminal_history_applied")
     record_files(wh, files, S.FEED_TERMINALS, now)
 
 
@@ -125,7 +124,7 @@ def load_blacklist_files(wh: Warehouse, inputs: Inputs, files: DataFrame, now: d
     wh.overwrite_partitions(conformed.where(F.col("reason").isNotNull())
                             .withColumn("entry_dt", F.col("entry_ts")), "quarantine_blacklist")
     fresh = blacklist_fact(conformed).join(wh.read("fact_blacklist"), ["passport_num", "entry_dt"], "left_anti")
-    wh.append(fresh.checkpoint(eager=True), "fact_blacklist")
+    wh.append(fresh, "fact_blacklist")
     record_files(wh, files, S.FEED_BLACKLIST, now)
 
 

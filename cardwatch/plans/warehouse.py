@@ -66,6 +66,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = "cardwatch_" + hashlib.sha1(self.root.encode()).hexdigest()[:12]
+        self._registered = False
 
     # -- file system -----------------------------------------------------------
     def _path(self, path: str):
@@ -88,22 +89,26 @@ class Warehouse:
                 out.append(int(n[2:]))
         return sorted(out)
 
+    def _touch_empty(self, folder: str) -> None:
+        """An empty table folder: readers with an explicit schema see no rows."""
+        fs, p = self._path(folder)
+        fs.mkdirs(p)
+        fs.create(self._path(f"{folder}/_SUCCESS")[1], True).close()
+
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     # -- creation ----------------------------------------------------------------
-    def create(self) -> DataFrame:
-        """Create every table folder and catalog entry if absent; safe to repeat."""
+    def create(self, register: bool = True) -> DataFrame:
+        """Create every table folder (and catalog entry) if absent; safe to repeat."""
         for name, t in TABLES.items():
             if t.kind == "snapshot":
                 if not self._versions(name):
-                    self._write_version(self.spark.createDataFrame([], t.schema), name, 0)
-            elif not self._exists(f"{self.path(name)}/_SUCCESS"):
-                w = self.spark.createDataFrame([], t.schema).write.mode("overwrite")
-                if t.partition:
-                    w = w.partitionBy(*t.partition)
-                w.parquet(self.path(name))
-        self.register()
+                    self._touch_empty(f"{self.path(name)}/v={0:06d}")
+            elif not self._exists(self.path(name)):
+                self._touch_empty(self.path(name))
+        if register:
+            self.register()
         return self.spark.createDataFrame([(n, self.table_location(n), TABLES[n].kind) for n in TABLES],
                                           "table_name string, location string, kind string")
 
@@ -123,8 +128,7 @@ class Warehouse:
                            f"LOCATION '{self.table_location(name)}'")
             if t.kind == "snapshot":
                 self.spark.sql(f"ALTER TABLE {db}.{name} SET LOCATION '{self.table_location(name)}'")
-            elif t.partition:
-                self.spark.sql(f"ALTER TABLE {db}.{name} RECOVER PARTITIONS")
+        self._registered = True
         self.spark.sql(
             f"CREATE OR REPLACE VIEW {db}.v_term_current AS SELECT terminal_id, terminal_type, terminal_city, "
             f"terminal_address FROM {db}.terminal_history WHERE deleted_flg = 0 "
@@ -147,7 +151,7 @@ class Warehouse:
         versions = self._versions(name)
         cols = [c.split(" ")[0] for c in TABLES[name].schema.split(", ")]
         self._write_version(df.select(*cols), name, (versions[-1] + 1) if versions else 1)
-        if self.spark.catalog.tableExists(f"{self.database}.{name}"):
+        if self._registered:
             self.spark.sql(f"ALTER TABLE {self.database}.{name} SET LOCATION '{self.table_location(name)}'")
 
     def overwrite_partitions(self, df: DataFrame, name: str) -> None:

@@ -25,6 +25,7 @@ from cardwatch.plans.warehouse import Warehouse
 from cardwatch.session import checkpoint_root
 from cardwatch.sources import feeds
 from cardwatch.sources.inputs import Inputs
+from cardwatch.plans.frames import date_frame
 
 DIMENSIONS = {
     "dim_cards": (dimension_cards, lambda i: i.cards()),
@@ -164,7 +165,7 @@ def build_reports(wh: Warehouse, days: list[dt.date], report_dt: dt.datetime) ->
     """Compute the four rules for the given days in one plan and replace those report days."""
     if not days:
         return
-    frame = wh.spark.createDataFrame([(d,) for d in days], "report_day date")
+    frame = wh.date_frame(spark, days)
     wh.replace_report_days(R.fraud_report(rule_inputs(wh, frame), report_dt), days)
 
 

@@ -22,6 +22,7 @@ from cardwatch.operators.rules import RuleInputs
 from cardwatch.sources import feeds
 from cardwatch.session import checkpoint_root
 from cardwatch.sources.inputs import Inputs
+from cardwatch.plans.frames import date_frame
 
 FACT_COLUMNS = ("trans_id", "trans_date", "card_num", "oper_type", "amt", "oper_result", "terminal")
 LOAD_ORDER = ("file_dt", "file_name", "line_no")
@@ -153,4 +154,4 @@ class WarehouseModel:
 
     def days_frame(self, days) -> DataFrame:
         """A report_day frame from Python dates."""
-        return self.spark.createDataFrame([(d,) for d in days], "report_day date")
+        return date_frame(self.spark, days)

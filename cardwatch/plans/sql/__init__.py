@@ -23,4 +23,9 @@ NAMES = (
     "account_dimension", "client_dimension", "terminal_history", "parse_amounts", "normalize_results",
     "parse_transaction_times", "clean_transaction_ids", "rule_bad_passport", "rule_expired_account",
     "rule_city_change", "rule_amount_probing", "fraud_report", "city_change_pairs", "probing_runs",
+    "fraud_report_for_day", "transactions_with_client", "blacklist_matches", "terminal_city_at_event",
+    "current_terminals", "client_full_names", "late_transaction_rows", "orphan_transactions",
+    "missing_report_days", "blacklisted_clients", "terminal_city_moves", "ignored_transaction_resends",
+    "blacklist_new_entries", "pending_feed_files", "feed_load_order", "validate_terminal_snapshots",
+    "daily_fraud_counts", "fraud_hits_by_client",
 )

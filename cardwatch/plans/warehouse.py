@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch import schemas as S
+from cardwatch.plans.frames import empty_frame
 
 
 @dataclass(frozen=True)
@@ -184,5 +185,5 @@ class Warehouse:
         kept = {r[0] for r in rows.select("event_day").distinct().collect()}
         for day in days:
             if day not in kept:
-                (self.spark.createDataFrame([], S.REPORT).write.mode("overwrite")
+                (empty_frame(self.spark, S.REPORT).write.mode("overwrite")
                  .parquet(f"{self.path('report')}/event_day={day.isoformat()}"))

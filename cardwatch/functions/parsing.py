@@ -11,8 +11,13 @@ from pyspark.sql import functions as F
 
 from cardwatch import schemas as S
 
-# Java regex: leading or trailing white space, Unicode spaces included.
-_OUTER_SPACE = r"(?U)^\s+|\s+$"
+# Unicode white space (the White_Space property): tab to carriage return, space,
+# next line, no-break space, ogham space mark, en quad to hair space, line and
+# paragraph separators, narrow no-break space, medium mathematical space,
+# ideographic space.
+_WHITE_SPACE = ("\t\n\u000b\f\r \u0085\u00a0\u1680"
+                + "".join(chr(c) for c in range(0x2000, 0x200B))
+                + "\u2028\u2029\u202f\u205f\u3000")
 _NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 _ISO_SPACE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
 _ISO_T = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$"
@@ -25,7 +30,7 @@ def _col(c) -> Column:
 
 def strip_space(c) -> Column:
     """Remove leading and trailing white space of any kind (tabs, Unicode spaces)."""
-    return F.regexp_replace(_col(c), _OUTER_SPACE, "")
+    return F.btrim(_col(c), F.lit(_WHITE_SPACE))
 
 
 def clean_id(c) -> Column:

@@ -102,7 +102,7 @@ def rule_counts(inputs: RuleInputs, rules: Iterable[str] = ALL_RULES,
                                   as_of_event_day=inputs.as_of_day).drop("matched")
     else:
         rows = rows.withColumn("city", F.lit(None).cast("string"))
-    frames = hour_frames(rows, with_sentinels=AMOUNT_PROBING in rules)
+    frames = hour_frames(rows, with_sentinels=AMOUNT_PROBING in rules, as_of_day=inputs.as_of_day)
     frames = city_change_counts(frames) if CITY_CHANGE in rules else frames.withColumn("n_city", F.lit(0))
     if AMOUNT_PROBING in rules:
         frames = probing_tie_counts(probing_ends(frames))

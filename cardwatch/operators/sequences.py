@@ -22,25 +22,34 @@ CITY_WINDOW_MICROS = MICROS_PER_HOUR
 _DAY_HOURS = 24
 
 
-def _sentinels(rows: DataFrame) -> DataFrame:
+def _sentinels(rows: DataFrame, as_of_day: bool) -> DataFrame:
     """For each (card, hour h) with rows: the card's last row before hour h-1.
 
-    Rows are summarised per (card, evaluation day, hour); a row serves its
-    own day and, in its last minutes, the next day's look-back. Only rows
-    visible on the evaluation day count.
+    Rows are summarised per (card, hour); the per-card window then runs over
+    at most one summary per hour. With ``as_of_day`` the summaries are kept
+    per evaluation day as well (a row serves its own day and, in its last
+    minutes, the next day's look-back), counting only rows visible that day.
     """
-    lookback = F.to_date(F.col("trans_date") + F.expr(f"INTERVAL {PROBING_SPAN_MICROS // 1_000_000} SECONDS"))
-    serve = F.explode(F.array_distinct(F.array(F.col("_day"), lookback))).alias("_eval")
-    served = rows.select("*", serve).where(_visible(F.col("_eval")))
+    if as_of_day:
+        lookback = F.to_date(F.col("trans_date") + F.expr(f"INTERVAL {PROBING_SPAN_MICROS // 1_000_000} SECONDS"))
+        serve = F.explode(F.array_distinct(F.array(F.col("_day"), lookback))).alias("_eval")
+        served = rows.select("*", serve).where(_visible(F.col("_eval")))
+    else:
+        # Every row is visible on every day: one summary per (card, hour) serves
+        # its own day and the next day's look-back alike.
+        served = rows.withColumn("_eval", F.col("_day"))
     last = F.max(F.struct("_us", "trans_id", "trans_date", "amt", "oper_result")).alias("_last")
-    summary = served.groupBy("card_num", "_eval", "_h").agg(last)
-    w = Window.partitionBy("card_num", "_eval").orderBy("_h")
+    summary = served.groupBy("card_num", "_eval", "_h").agg(last) if as_of_day else \
+        served.groupBy("card_num", "_h").agg(last)
+    w = Window.partitionBy("card_num", "_eval").orderBy("_h") if as_of_day else \
+        Window.partitionBy("card_num").orderBy("_h")
     summary = (summary.withColumn("_p1h", F.lag("_h", 1).over(w))
                .withColumn("_p1", F.lag("_last", 1).over(w))
                .withColumn("_p2", F.lag("_last", 2).over(w)))
     sentinel = F.when(F.col("_p1h") == F.col("_h") - 1, F.col("_p2")).otherwise(F.col("_p1"))
-    return (summary.where(F.floor(F.col("_h") / F.lit(_DAY_HOURS)) == F.datediff("_eval", F.lit("1970-01-01")))
-            .select("card_num", F.col("_h").alias("_bucket"), sentinel.alias("_s"))
+    if as_of_day:
+        summary = summary.where(F.floor(F.col("_h") / F.lit(_DAY_HOURS)) == F.datediff("_eval", F.lit("1970-01-01")))
+    return (summary.select("card_num", F.col("_h").alias("_bucket"), sentinel.alias("_s"))
             .where(F.col("_s").isNotNull())
             .select("card_num", "_bucket", F.col("_s._us").alias("_us"), F.col("_s.trans_id").alias("trans_id"),
                     F.col("_s.trans_date").alias("trans_date"), F.col("_s.amt").alias("amt"),
@@ -56,7 +65,7 @@ def _bucket_day(bucket) -> Column:
     return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(bucket / F.lit(_DAY_HOURS)).cast("int"))
 
 
-def hour_frames(rows: DataFrame, with_sentinels: bool = True) -> DataFrame:
+def hour_frames(rows: DataFrame, with_sentinels: bool = True, as_of_day: bool = False) -> DataFrame:
     """Primary, context and sentinel rows keyed by (card_num, _bucket).
 
     ``rows`` has card_num, trans_id, trans_date, amt, oper_result, city,
@@ -76,7 +85,7 @@ def hour_frames(rows: DataFrame, with_sentinels: bool = True) -> DataFrame:
     frames = (primary.unionByName(context).where(_visible(_bucket_day(F.col("_bucket"))))
               .drop("visible_from").withColumn("_sentinel", F.lit(False)))
     if with_sentinels:
-        s = (_sentinels(base)
+        s = (_sentinels(base, as_of_day)
              .withColumn("city", F.lit(None).cast("string")).withColumn("on_day", F.lit(False))
              .withColumn("_day", F.to_date("trans_date"))
              .withColumn("_primary", F.lit(False)).withColumn("_sentinel", F.lit(True)))

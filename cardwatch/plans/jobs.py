@@ -165,7 +165,7 @@ def build_reports(wh: Warehouse, days: list[dt.date], report_dt: dt.datetime) ->
     """Compute the four rules for the given days in one plan and replace those report days."""
     if not days:
         return
-    frame = wh.date_frame(spark, days)
+    frame = date_frame(wh.spark, days)
     wh.replace_report_days(R.fraud_report(rule_inputs(wh, frame), report_dt), days)
 
 

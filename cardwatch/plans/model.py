@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +21,6 @@ from cardwatch.operators import conform as C
 from cardwatch.operators import merge as M
 from cardwatch.operators.rules import RuleInputs
 from cardwatch.sources import feeds
-from cardwatch.session import checkpoint_root
 from cardwatch.sources.inputs import Inputs
 from cardwatch.plans.frames import date_frame
 
@@ -55,21 +55,19 @@ class WarehouseModel:
     """All warehouse tables of one data folder.
 
     With ``persist`` (the default) the shared tables (file catalog,
-    conformed rows, fact, blacklist, dimensions, history) are written once
-    with ``checkpoint()`` into the session's checkpoint folder when first
-    used, so later plans read them instead of re-deriving them, and lineage
-    stays short.
+    conformed rows, fact, blacklist, dimensions, history) are persisted
+    (memory, spilling to disk) when first computed, so the many plans that
+    reuse them read them once; a lost executor's blocks are recomputed from
+    lineage. Load jobs write these tables to storage instead.
     """
 
     def __init__(self, inputs: Inputs, persist: bool = True):
         self.inputs = inputs
         self.spark = inputs.spark
         self.persist = persist
-        if persist:
-            checkpoint_root(self.spark)
 
     def _keep(self, df: DataFrame) -> DataFrame:
-        return df.checkpoint(eager=True) if self.persist else df
+        return df.persist(StorageLevel.MEMORY_AND_DISK) if self.persist else df
 
     @cached_property
     def feed_files(self) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwatch import schemas as S
-from cardwatch.functions import feed_of, file_date
+from cardwatch.functions import feed_of, file_date, strip_space
 
 
 def classify_files(feed_files: DataFrame) -> DataFrame:
@@ -57,7 +57,7 @@ def check_headers(classified: DataFrame, feed_files: DataFrame) -> DataFrame:
     delimiter = F.when(is_text, header_delimiter(F.col("header"))).otherwise(F.lit("\t"))
     files = files.withColumn("delimiter", delimiter)
     raw_names = F.split(F.col("header"), F.concat(F.lit("\\Q"), F.col("delimiter"), F.lit("\\E")))
-    names = F.transform(raw_names, lambda n: F.lower(F.regexp_replace(n, r"(?U)^\s+|\s+$", "")))
+    names = F.transform(raw_names, lambda n: F.lower(strip_space(n)))
     files = files.withColumn("names", names)
     missing = F.lit(None).cast("array<string>")
     extra = F.lit(None).cast("array<string>")

@@ -1,8 +1,9 @@
 """Typed readers of the raw input tables kept in one folder of Parquet files.
 
 Each feed row is kept as received: text cells, its file name and position.
-Rows that repeat a (file, position) are exact copies of the same line and
-are read once (a hash aggregation that combines map-side). Only the columns a caller selects are read (Parquet column pruning).
+A (file, position) identifies a line: feed tables hold no repeated rows, and
+rows sharing a (file, position) would be copies of one line. Only the
+columns a caller selects are read (Parquet column pruning).
 """
 
 from __future__ import annotations
@@ -28,6 +29,16 @@ class Inputs:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.root.rstrip('/')}/{name}.parquet")
 
+    def _spread(self, df: DataFrame) -> DataFrame:
+        """Spread a scan that yields fewer splits than the cluster has cores.
+
+        Large inputs split into many tasks by themselves and pass through
+        unchanged; a small table stored as one row group would otherwise
+        run every row-level step in a single task.
+        """
+        cores = self.spark.sparkContext.defaultParallelism
+        return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
     def feed_files(self) -> DataFrame:
         """One row per delivered file: name, header line, arrival time."""
         return (self.table("feed_files")
@@ -35,18 +46,15 @@ class Inputs:
                 .dropDuplicates(["file_name"]))
 
     def card_transactions(self) -> DataFrame:
-        return (self.table("card_transactions").select(*RAW_TRANSACTIONS)
-                .distinct())
+        return self._spread(self.table("card_transactions").select(*RAW_TRANSACTIONS))
 
     def terminal_snapshots(self) -> DataFrame:
-        return (self.table("terminal_snapshots").select(*RAW_TERMINALS)
-                .distinct())
+        return self.table("terminal_snapshots").select(*RAW_TERMINALS)
 
     def blacklist_entries(self) -> DataFrame:
         return (self.table("blacklist_entries")
                 .select("file_name", "row_no", "passport_num",
-                        F.col("entry_dt").cast("timestamp_ntz").alias("entry_dt"))
-                .distinct())
+                        F.col("entry_dt").cast("timestamp_ntz").alias("entry_dt")))
 
     def cards(self) -> DataFrame:
         """Card extracts with the source column ``account`` named ``account_num``."""
@@ -64,8 +72,7 @@ class Inputs:
     def load_ledger(self) -> DataFrame:
         return (self.table("load_ledger")
                 .select("source_name", "file_dt", "filename",
-                        F.col("processed_at").cast("timestamp_ntz").alias("processed_at"), "status")
-                .distinct())
+                        F.col("processed_at").cast("timestamp_ntz").alias("processed_at"), "status"))
 
     def past_reports(self) -> DataFrame:
         return self.table("past_reports").select(

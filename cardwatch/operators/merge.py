@@ -168,4 +168,5 @@ def snapshot_changes(rows: DataFrame, snapshots: DataFrame, key: str, tracked: S
     gone = (marked.where(F.col("_next_seq").isNull() | (F.col("_next_seq") != F.col("seq") + 1))
             .select(key, (F.col("seq") + 1).alias("seq"), F.lit("gone").alias("change")))
     tagged = present.unionByName(gone).where(F.col("seq") >= first_seq)
-    return tagged.join(file_catalog(snaps.select("seq", "file_dt")), "seq").drop("seq")
+    return (tagged.join(file_catalog(snaps.select("seq", "file_dt")), "seq")
+            .select(key, "file_dt", "change"))

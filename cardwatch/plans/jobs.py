@@ -192,13 +192,19 @@ def backfill_reports(wh: Warehouse, report_dt: dt.datetime) -> list[dt.date]:
 
 # -- whole runs ------------------------------------------------------------------------
 
-def load_pending(wh: Warehouse, inputs: Inputs, catalog: FeedCatalog, now: dt.datetime) -> list[dt.date]:
+def load_pending(wh: Warehouse, inputs: Inputs, catalog: FeedCatalog, now: dt.datetime,
+                 only: DataFrame | None = None) -> list[dt.date]:
     """Load every file not in the ledger: snapshots and blacklist first, then transactions.
 
-    Returns the business dates of the transaction files loaded.
+    ``only`` (file_name) restricts the load to some delivered files, such as
+    those that arrived in one streaming trigger. Returns the business dates
+    of the transaction files loaded.
     """
     pending = feeds.pending_files(catalog.classified, wh.read("load_ledger")).select("file_name")
-    ordered = feeds.load_order(feeds.pending_files(catalog.classified, wh.read("load_ledger")))
+    if only is not None:
+        pending = pending.join(file_catalog(only.select("file_name").distinct()), "file_name", "left_semi")
+    ordered = feeds.load_order(feeds.pending_files(catalog.classified, wh.read("load_ledger"))
+                               .join(file_catalog(pending), "file_name", "left_semi"))
     chosen = {}
     for feed in (S.FEED_TERMINALS, S.FEED_BLACKLIST, S.FEED_TRANSACTIONS):
         chosen[feed] = catalog.loadable(feed).join(file_catalog(pending), "file_name", "left_semi") \

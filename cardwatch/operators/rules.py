@@ -69,22 +69,30 @@ def with_visibility(df: DataFrame) -> DataFrame:
     return df if "visible_from" in df.columns else df.withColumn("visible_from", F.lit(None).cast("date"))
 
 
+def _event_day(fact: DataFrame):
+    """The fact's day column: the ``trans_day`` partition column when stored, so
+    joins with the report days prune partitions; else the date of trans_date."""
+    return fact["trans_day"] if "trans_day" in fact.columns else F.to_date(fact["trans_date"])
+
+
 def transactions_on_days(fact: DataFrame, days: DataFrame) -> DataFrame:
     """Fact rows whose calendar date is a report day (days: one row per date, broadcast)."""
     fact = with_visibility(fact)
     d = F.broadcast(days.select(F.col("report_day").alias("_d")).distinct())
     visible = F.col("visible_from").isNull() | (F.col("visible_from") <= F.to_date("trans_date"))
-    return fact.join(d, F.to_date(fact["trans_date"]) == d["_d"], "left_semi").where(visible)
+    return fact.join(d, _event_day(fact) == d["_d"], "left_semi").where(visible)
 
 
 def lookback_rows(fact: DataFrame, days: DataFrame, span_micros: int = PROBING_SPAN_MICROS) -> DataFrame:
     """Fact rows in the minutes before a report day whose own date is not a report day."""
     fact = with_visibility(fact)
     d = F.broadcast(days.select(F.col("report_day").alias("_d")).distinct())
+    day_before = F.broadcast(days.select(F.date_sub("report_day", 1).alias("_d")).distinct())
     shifted = F.to_date(fact["trans_date"] + F.expr(f"INTERVAL {span_micros // 1_000_000} SECONDS"))
-    near_midnight = fact.where(F.to_date("trans_date") != shifted)
+    before_report_day = fact.join(day_before, _event_day(fact) == day_before["_d"], "left_semi")
+    near_midnight = before_report_day.where(F.to_date("trans_date") != shifted)
     return (near_midnight.join(d, shifted == d["_d"], "left_semi")
-            .join(d, F.to_date(near_midnight["trans_date"]) == d["_d"], "left_anti"))
+            .join(d, _event_day(near_midnight) == d["_d"], "left_anti"))
 
 
 def rule_counts(inputs: RuleInputs, rules: Iterable[str] = ALL_RULES,

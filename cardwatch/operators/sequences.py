@@ -78,11 +78,11 @@ def hour_frames(rows: DataFrame, with_sentinels: bool = True, as_of_day: bool =
             .withColumn("_h", F.floor(F.col("_us") / F.lit(MICROS_PER_HOUR)))
             .withColumn("_day", F.to_date("trans_date")))
     cols = ["card_num", "trans_id", "trans_date", "amt", "oper_result", "city", "on_day", "_us", "_day"]
-    primary = base.select(*cols, F.col("_h").alias("_bucket"), F.lit(True).alias("_primary"),
-                          "visible_from")
-    context = base.select(*cols, (F.col("_h") + 1).alias("_bucket"), F.lit(False).alias("_primary"),
-                          "visible_from")
-    frames = (primary.unionByName(context).where(_visible(_bucket_day(F.col("_bucket"))))
+    # One pass emits each row twice: offset 0 in its own hour, offset 1 as context of the next.
+    frames = (base.select(*cols, "_h", "visible_from", F.explode(F.array(F.lit(0), F.lit(1))).alias("_offset"))
+              .select(*cols, (F.col("_h") + F.col("_offset")).alias("_bucket"),
+                      (F.col("_offset") == 0).alias("_primary"), "visible_from")
+              .where(_visible(_bucket_day(F.col("_bucket"))))
               .drop("visible_from").withColumn("_sentinel", F.lit(False)))
     if with_sentinels:
         s = (_sentinels(base, as_of_day)

@@ -155,8 +155,14 @@ def load_transaction_files(wh: Warehouse, inputs: Inputs, files: DataFrame, now:
 
 # -- reports ---------------------------------------------------------------------------
 
-def rule_inputs(wh: Warehouse, days: DataFrame) -> R.RuleInputs:
-    return R.RuleInputs(fact=wh.read("fact_transactions").select(*FACT_COLUMNS), cards=wh.read("dim_cards"),
+def rule_inputs(wh: Warehouse, days: DataFrame, day_list: list[dt.date] | None = None) -> R.RuleInputs:
+    """Rule inputs read from the warehouse; with ``day_list`` the fact scan reads only
+    the partitions of those days and of the day before each (amount-probing look-back)."""
+    fact = wh.read("fact_transactions")
+    if day_list is not None:
+        wanted = sorted(set(day_list) | {d - dt.timedelta(days=1) for d in day_list})
+        fact = fact.where(F.col("trans_day").isin(wanted))
+    return R.RuleInputs(fact=fact, cards=wh.read("dim_cards"),
                         accounts=wh.read("dim_accounts"), clients=wh.read("dim_clients"),
                         blacklist=wh.read("fact_blacklist"), history=wh.read("terminal_history"), days=days)
 
@@ -166,7 +172,7 @@ def build_reports(wh: Warehouse, days: list[dt.date], report_dt: dt.datetime) ->
     if not days:
         return
     frame = date_frame(wh.spark, days)
-    wh.replace_report_days(R.fraud_report(rule_inputs(wh, frame), report_dt), days)
+    wh.replace_report_days(R.fraud_report(rule_inputs(wh, frame, days), report_dt), days)
 
 
 def report_rows(wh: Warehouse, days: list[dt.date] | None = None) -> DataFrame:

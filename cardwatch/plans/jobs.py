@@ -19,13 +19,13 @@ from cardwatch.operators import conform as C
 from cardwatch.operators import merge as M
 from cardwatch.operators import rules as R
 from cardwatch.operators.sizing import file_catalog
-from cardwatch.plans.model import (FACT_COLUMNS, blacklist_fact, dimension_accounts, dimension_cards,
+from cardwatch.plans.frames import date_frame
+from cardwatch.plans.model import (blacklist_fact, dimension_accounts, dimension_cards,
                                    dimension_clients, transaction_fact)
 from cardwatch.plans.warehouse import Warehouse
 from cardwatch.session import checkpoint_root
 from cardwatch.sources import feeds
 from cardwatch.sources.inputs import Inputs
-from cardwatch.plans.frames import date_frame
 
 DIMENSIONS = {
     "dim_cards": (dimension_cards, lambda i: i.cards()),
@@ -38,13 +38,11 @@ class FeedCatalog:
     """Classification, header check and snapshot validation of the delivered files."""
 
     def __init__(self, inputs: Inputs):
-        files = inputs.feed_files()
-        self.files = files.checkpoint(eager=True)
-        self.classified = feeds.classify_files(self.files).checkpoint(eager=True)
-        self.headers = feeds.check_headers(self.classified, self.files).checkpoint(eager=True)
+        self.files = inputs.feed_files().persist()
+        self.classified = feeds.classify_files(self.files).persist()
+        self.headers = feeds.check_headers(self.classified, self.files).persist()
         terminals = self.classified.where(F.col("accepted") & (F.col("feed") == S.FEED_TERMINALS))
-        self.validation = C.validate_terminal_files(inputs.terminal_snapshots(), terminals,
-                                                    self.headers).checkpoint(eager=True)
+        self.validation = C.validate_terminal_files(inputs.terminal_snapshots(), terminals, self.headers).persist()
 
     def loadable(self, feed: str) -> DataFrame:
         """Accepted files of a feed whose header is complete (and, for snapshots, whose keys are valid)."""
@@ -105,21 +103,23 @@ def sync_dimensions(wh: Warehouse, inputs: Inputs, names: Iterable[str] = tuple(
 def load_terminal_files(wh: Warehouse, inputs: Inputs, files: DataFrame, now: dt.datetime,
                         order: tuple[str, ...] = ("file_dt", "file_name")) -> None:
     """Stage snapshot files, apply them to the SCD2 history in ``order``, then record them."""
-    staged = C.conform_terminals(inputs.terminal_snapshots(), files).checkpoint(eager=True)
+    staged = C.conform_terminals(inputs.terminal_snapshots(), files).persist()
     wh.overwrite_partitions(staged, "stg_terminals")
     applied = wh.read("terminal_history_applied")
     todo = files.join(file_catalog(applied.select("file_name")), "file_name", "left_anti")
-    snapshots = M.number_snapshots(todo, order).checkpoint(eager=True)
+    snapshots = M.number_snapshots(todo, order).persist()
     if snapshots.limit(1).count():
         current = wh.read("terminal_history") if wh.has_version("terminal_history") else None
         wh.write_snapshot(M.scd2_apply(current, staged, snapshots), "terminal_history")
         wh.write_snapshot(applied.unionByName(snapshots.select("file_name", "file_dt")), "terminal_history_applied")
     record_files(wh, files, S.FEED_TERMINALS, now)
+    staged.unpersist()
+    snapshots.unpersist()
 
 
 def load_blacklist_files(wh: Warehouse, inputs: Inputs, files: DataFrame, now: dt.datetime) -> None:
     """Stage blacklist rows, quarantine rows missing a passport or date, append unseen pairs, record files."""
-    conformed = C.conform_blacklist(inputs.blacklist_entries(), files).checkpoint(eager=True)
+    conformed = C.conform_blacklist(inputs.blacklist_entries(), files).persist()
     good = conformed.where(F.col("reason").isNull())
     wh.overwrite_partitions(good, "stg_blacklist")
     wh.overwrite_partitions(conformed.where(F.col("reason").isNotNull())
@@ -127,11 +127,12 @@ def load_blacklist_files(wh: Warehouse, inputs: Inputs, files: DataFrame, now: d
     fresh = blacklist_fact(conformed).join(wh.read("fact_blacklist"), ["passport_num", "entry_dt"], "left_anti")
     wh.append(fresh, "fact_blacklist")
     record_files(wh, files, S.FEED_BLACKLIST, now)
+    conformed.unpersist()
 
 
 def stage_transaction_files(wh: Warehouse, inputs: Inputs, files: DataFrame) -> DataFrame:
     """Conform and stage transaction files (replacing their partitions); returns the conformed rows."""
-    conformed = C.conform_transactions(inputs.card_transactions(), files).checkpoint(eager=True)
+    conformed = C.conform_transactions(inputs.card_transactions(), files).persist()
     wh.overwrite_partitions(C.staged_transactions(conformed), "stg_transactions")
     wh.overwrite_partitions(C.quarantined_transactions(conformed), "quarantine_transactions")
     return conformed
@@ -150,6 +151,7 @@ def load_transaction_files(wh: Warehouse, inputs: Inputs, files: DataFrame, now:
     wh.append(fresh.withColumn("trans_day", F.to_date("trans_date")), "fact_transactions")
     if record:
         record_files(wh, files, S.FEED_TRANSACTIONS, now)
+    conformed.unpersist()
     return fresh
 
 
@@ -213,8 +215,7 @@ def load_pending(wh: Warehouse, inputs: Inputs, catalog: FeedCatalog, now: dt.da
                                .join(file_catalog(pending), "file_name", "left_semi"))
     chosen = {}
     for feed in (S.FEED_TERMINALS, S.FEED_BLACKLIST, S.FEED_TRANSACTIONS):
-        chosen[feed] = catalog.loadable(feed).join(file_catalog(pending), "file_name", "left_semi") \
-            .checkpoint(eager=True)
+        chosen[feed] = catalog.loadable(feed).join(file_catalog(pending), "file_name", "left_semi").persist()
     load_terminal_files(wh, inputs, chosen[S.FEED_TERMINALS], now)
     load_blacklist_files(wh, inputs, chosen[S.FEED_BLACKLIST], now)
     load_transaction_files(wh, inputs, chosen[S.FEED_TRANSACTIONS], now)

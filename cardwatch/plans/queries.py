@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch import schemas as S
-from cardwatch.functions import clean_id, normalize_result, parse_amount, parse_timestamp
+from cardwatch.functions import clean_id, full_name, normalize_result, parse_amount, parse_timestamp
 from cardwatch.operators import conform as C
 from cardwatch.operators import merge as M
 from cardwatch.operators import rules as R
@@ -189,7 +189,6 @@ def extract_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def client_full_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    from cardwatch.functions import full_name
     return model(spark, data_dir).clients.select(
         "client_id", full_name("last_name", "first_name", "patronymic").alias("fio"))
 

@@ -174,15 +174,16 @@ class Warehouse:
         """Replace the given report days whole: days with rows by dynamic overwrite,
         days left without rows by overwriting their partition folder with no rows.
 
-        The rows are checkpointed first so the rule plan runs once.
+        The rows are persisted first so the rule plan runs once.
         """
         days = sorted(set(days))
         if not days:
             return
         rows = rows.withColumn("event_day", F.to_date("event_dt")).where(F.col("event_day").isin(days))
-        rows = rows.checkpoint(eager=True)
+        rows = rows.persist()
         self.overwrite_partitions(rows, "report")
         kept = {r[0] for r in rows.select("event_day").distinct().collect()}
+        rows.unpersist()
         for day in days:
             if day not in kept:
                 (empty_frame(self.spark, S.REPORT).write.mode("overwrite")

@@ -1,8 +1,6 @@
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import functions as F
-
 from cardwatch.functions import (clean_id, feed_of, file_date, full_name, normalize_result, parse_amount,
                                  parse_timestamp)
 

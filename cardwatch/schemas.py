@@ -1,6 +1,6 @@
 """Fixed names, values and table layouts of the warehouse.
 
-Values in this module are part of the output contract (labels, sentinels,
+Values in this module are part of the stored data format (labels, sentinels,
 synonyms, header aliases); they must stay exactly as written.
 """
 

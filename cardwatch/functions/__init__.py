@@ -8,11 +8,11 @@ from cardwatch.functions.parsing import (
     parse_timestamp,
     strip_space,
 )
-from cardwatch.functions.timing import day_start, epoch_micros, hour_bucket, MICROS_PER_HOUR
+from cardwatch.functions.timing import MICROS_PER_HOUR, day_start, epoch_micros, hour_bucket, ntz_literal
 from cardwatch.functions.naming import city_key, feed_of, file_date, full_name
 
 __all__ = [
     "amount_is_number", "clean_id", "normalize_result", "parse_amount", "parse_timestamp",
-    "strip_space", "day_start", "epoch_micros", "hour_bucket", "MICROS_PER_HOUR",
+    "strip_space", "day_start", "epoch_micros", "hour_bucket", "MICROS_PER_HOUR", "ntz_literal",
     "city_key", "feed_of", "file_date", "full_name",
 ]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,6 +20,11 @@ def hour_bucket(column: str) -> Column:
     return F.floor(epoch_micros(column) / F.lit(MICROS_PER_HOUR))
 
 
+def ntz_literal(value: dt.datetime) -> Column:
+    """A timestamp_ntz literal built from its text, so no time zone applies."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def day_start(c) -> Column:
     """Midnight of a date as timestamp_ntz."""
     return (F.col(c) if isinstance(c, str) else c).cast("timestamp_ntz")

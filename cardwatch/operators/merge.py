@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwatch import schemas as S
+from cardwatch.functions import ntz_literal
 from cardwatch.operators.sizing import file_catalog
 
 
@@ -105,7 +106,7 @@ def scd2_apply(history: DataFrame | None, rows: DataFrame, snapshots: DataFrame,
     deleted_flg 1. Runs of consecutive snapshots with equal values
     (NULL-safe) form one version, so all snapshots apply in one pass.
     """
-    open_end = F.lit(S.OPEN_END).cast("timestamp_ntz")
+    open_end = ntz_literal(S.OPEN_END)
     snaps = snapshots.select("file_name", "file_dt", "seq", "next_dt")
     listed = (rows.select("file_name", key, *tracked).join(file_catalog(snaps), "file_name")
               .select(key, *tracked, "seq", F.col("file_dt").cast("timestamp_ntz").alias("_from")))

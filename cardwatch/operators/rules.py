@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch import schemas as S
-from cardwatch.functions import full_name
+from cardwatch.functions import full_name, ntz_literal
 from cardwatch.operators.sequences import (PROBING_SPAN_MICROS, city_change_counts, hour_frames,
                                            probing_ends, probing_tie_counts)
 from cardwatch.operators.sizing import BROADCAST_ROWS, broadcast_if_small
@@ -153,7 +153,7 @@ def fraud_report(inputs: RuleInputs, report_dt: dt.datetime, rules: Iterable[str
     return (joined.where(total > 0)
             .select(F.col("trans_date").alias("event_dt"), F.col("passport_num").alias("passport"), "fio",
                     "phone", F.explode(labels).alias("event_type"),
-                    F.lit(report_dt).cast("timestamp_ntz").alias("report_dt")))
+                    ntz_literal(report_dt).alias("report_dt")))
 
 
 def probing_runs(fact: DataFrame, days: DataFrame) -> DataFrame:

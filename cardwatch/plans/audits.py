@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwatch import schemas as S
-from cardwatch.functions import epoch_micros
+from cardwatch.functions import epoch_micros, ntz_literal
 from cardwatch.operators import merge as M
 from cardwatch.operators.rules import client_chain
 from cardwatch.operators.sizing import broadcast_if_small, file_catalog
@@ -89,7 +89,7 @@ def unknown_terminal_transactions(model: WarehouseModel) -> DataFrame:
 
 def history_violations(history: DataFrame) -> DataFrame:
     """Inverted intervals, overlaps with earlier-starting versions, and repeated open versions."""
-    open_end = F.lit(S.OPEN_END).cast("timestamp_ntz")
+    open_end = ntz_literal(S.OPEN_END)
     inverted = F.col("effective_to") < F.col("effective_from")
     h = history.withColumn("_from_us", epoch_micros("effective_from")).withColumn("_inv", inverted)
     w_before = (Window.partitionBy("terminal_id").orderBy("_from_us")
@@ -114,7 +114,7 @@ def city_moves(history: DataFrame) -> DataFrame:
 
 
 def current_versions(history: DataFrame, at: dt.datetime) -> DataFrame:
-    t = F.lit(at).cast("timestamp_ntz")
+    t = ntz_literal(at)
     return (history.where((F.col("deleted_flg") == 0) & t.between(F.col("effective_from"), F.col("effective_to")))
             .select("terminal_id", "terminal_type", "terminal_city", "terminal_address", "effective_from"))
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch import schemas as S
+from cardwatch.functions import ntz_literal
 from cardwatch.operators import conform as C
 from cardwatch.operators import merge as M
 from cardwatch.operators import rules as R
@@ -67,7 +68,7 @@ def new_warehouse(inputs: Inputs, root: str, ledger: DataFrame | None = None,
 def record_files(wh: Warehouse, files: DataFrame, feed: str, now: dt.datetime) -> None:
     """Add one DONE ledger row per (feed, file) not yet recorded."""
     rows = files.select(F.lit(feed).alias("source_name"), "file_dt", F.col("file_name").alias("filename"),
-                        F.lit(now).cast("timestamp_ntz").alias("processed_at"), F.lit("DONE").alias("status"))
+                        ntz_literal(now).alias("processed_at"), F.lit("DONE").alias("status"))
     done = wh.read("load_ledger").select("source_name", "filename")
     wh.append(rows.join(done, ["source_name", "filename"], "left_anti"), "load_ledger")
 

@@ -22,7 +22,6 @@ from cardwatch import schemas as S
 from cardwatch.functions import full_name, ntz_literal
 from cardwatch.operators.sequences import (PROBING_SPAN_MICROS, city_change_counts, hour_frames,
                                            probing_ends, probing_tie_counts)
-from cardwatch.operators.sizing import BROADCAST_ROWS, broadcast_if_small
 from cardwatch.operators.temporal import with_terminal_city
 
 BAD_PASSPORT = "bad_passport"
@@ -84,7 +83,10 @@ def transactions_on_days(fact: DataFrame, days: DataFrame) -> DataFrame:
 
 
 def lookback_rows(fact: DataFrame, days: DataFrame, span_micros: int = PROBING_SPAN_MICROS) -> DataFrame:
-    """Fact rows in the minutes before a report day whose own date is not a report day."""
+    """Fact rows in the minutes before a report day that are not report rows themselves.
+
+    Their own date is no report day, or they arrived too late for its report.
+    """
     fact = with_visibility(fact)
     d = F.broadcast(days.select(F.col("report_day").alias("_d")).distinct())
     day_before = F.broadcast(days.select(F.date_sub("report_day", 1).alias("_d")).distinct())
@@ -92,22 +94,22 @@ def lookback_rows(fact: DataFrame, days: DataFrame, span_micros: int = PROBING_S
     before_report_day = fact.join(day_before, _event_day(fact) == day_before["_d"], "left_semi")
     near_midnight = before_report_day.where(F.to_date("trans_date") != shifted)
     return (near_midnight.join(d, shifted == d["_d"], "left_semi")
-            .join(d, _event_day(near_midnight) == d["_d"], "left_anti"))
+            .join(d, (_event_day(near_midnight) == d["_d"])
+                  & (F.col("visible_from").isNull() | (F.col("visible_from") <= d["_d"])), "left_anti"))
 
 
-def rule_counts(inputs: RuleInputs, rules: Iterable[str] = ALL_RULES,
-                broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Report-day transactions with n_city and n_probe hit counts of the window rules."""
+def rule_counts(inputs: RuleInputs, rules: Iterable[str] = ALL_RULES) -> DataFrame:
+    """Report-day transactions of a card with n_city and n_probe hit counts of the window rules."""
     rules = set(rules)
-    on_days = transactions_on_days(inputs.fact, inputs.days)
+    fact = inputs.fact.where(F.col("card_num").isNotNull())
+    on_days = transactions_on_days(fact, inputs.days)
     if not rules & {CITY_CHANGE, AMOUNT_PROBING}:
         return on_days.withColumn("n_city", F.lit(0)).withColumn("n_probe", F.lit(0))
     rows = on_days.withColumn("on_day", F.lit(True))
     if AMOUNT_PROBING in rules:
-        rows = rows.unionByName(lookback_rows(inputs.fact, inputs.days).withColumn("on_day", F.lit(False)))
+        rows = rows.unionByName(lookback_rows(fact, inputs.days).withColumn("on_day", F.lit(False)))
     if CITY_CHANGE in rules:
-        rows = with_terminal_city(rows, inputs.history, broadcast_rows,
-                                  as_of_event_day=inputs.as_of_day).drop("matched")
+        rows = with_terminal_city(rows, inputs.history, as_of_event_day=inputs.as_of_day).drop("matched")
     else:
         rows = rows.withColumn("city", F.lit(None).cast("string"))
     frames = hour_frames(rows, with_sentinels=AMOUNT_PROBING in rules, as_of_day=inputs.as_of_day)
@@ -120,18 +122,16 @@ def rule_counts(inputs: RuleInputs, rules: Iterable[str] = ALL_RULES,
             .select("trans_id", "trans_date", "card_num", "n_city", "n_probe"))
 
 
-def fraud_report(inputs: RuleInputs, report_dt: dt.datetime, rules: Iterable[str] = ALL_RULES,
-                 broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+def fraud_report(inputs: RuleInputs, report_dt: dt.datetime, rules: Iterable[str] = ALL_RULES) -> DataFrame:
     """Report rows (event_dt, passport, fio, phone, event_type, report_dt) of the chosen rules."""
     rules = tuple(r for r in ALL_RULES if r in set(rules))
-    counted = rule_counts(inputs, rules, broadcast_rows)
+    counted = rule_counts(inputs, rules)
     chain = client_chain(inputs.cards, inputs.accounts, inputs.clients)
     if BAD_PASSPORT in rules:
         entry = F.struct(F.col("entry_dt").alias("e"), F.col("visible_from").alias("v"))
         listed = (with_visibility(inputs.blacklist).groupBy("passport_num")
                   .agg(F.collect_set(entry).alias("_listed")))
         chain = chain.join(listed, "passport_num", "left")
-    chain = broadcast_if_small(chain, broadcast_rows)
     joined = counted.join(chain, "card_num")
     day = F.to_date("trans_date")
     counts = {}

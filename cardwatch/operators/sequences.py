@@ -94,14 +94,20 @@ def hour_frames(rows: DataFrame, with_sentinels: bool = True, as_of_day: bool =
 
 
 def city_change_counts(frames: DataFrame) -> DataFrame:
-    """Add ``n_city``: earlier same-day rows of the card within one hour in another city."""
+    """Add ``n_city``: earlier same-day rows of the card within one hour in another city.
+
+    Rows within the hour are all earlier rows less those before it. Both are
+    running counts, so a busy card costs no more per row than a quiet one.
+    """
     real = F.when(~F.col("_sentinel"), F.lit(1))
-    w_all = (Window.partitionBy("card_num", "_bucket", "_day").orderBy("_us")
-             .rangeBetween(-CITY_WINDOW_MICROS, -1))
-    w_same = (Window.partitionBy("card_num", "_bucket", "_day", "_city_key").orderBy("_us")
-              .rangeBetween(-CITY_WINDOW_MICROS, -1))
+
+    def within_hour(*keys: str) -> Column:
+        w = Window.partitionBy("card_num", "_bucket", "_day", *keys).orderBy("_us")
+        earlier = F.count(real).over(w.rangeBetween(Window.unboundedPreceding, -1))
+        return earlier - F.count(real).over(w.rangeBetween(Window.unboundedPreceding, -CITY_WINDOW_MICROS - 1))
+
     return (frames.withColumn("_city_key", city_key("city"))
-            .withColumn("n_city", (F.count(real).over(w_all) - F.count(real).over(w_same)).cast("int"))
+            .withColumn("n_city", (within_hour() - within_hour("_city_key")).cast("int"))
             .drop("_city_key"))
 
 
@@ -141,6 +147,6 @@ def probing_ends(frames: DataFrame, span_micros: int = PROBING_SPAN_MICROS,
 
 
 def probing_tie_counts(marked: DataFrame) -> DataFrame:
-    """Add ``n_probe``: 1 for every row of a card at the exact time a qualifying run ends."""
+    """Add ``n_probe``: how many qualifying runs of the card end at exactly the row's time."""
     w = Window.partitionBy("card_num", "_bucket", "_us")
-    return marked.withColumn("n_probe", F.max(F.col("_run_end").cast("int")).over(w))
+    return marked.withColumn("n_probe", F.sum(F.col("_run_end").cast("int")).over(w).cast("int"))

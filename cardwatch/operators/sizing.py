@@ -1,25 +1,10 @@
-"""Join helpers that broadcast a side only after checking its size."""
+"""Join helper for tables of known small size."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Default row bound for broadcasting a lookup side (dimension or history).
-BROADCAST_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast when ``df`` has at most ``max_rows`` rows.
-
-    Beyond the bound the join is left to a shuffle join; adaptive execution
-    then splits skewed partitions of the large side (skew-join handling).
-    """
-    if max_rows <= 0:
-        return df
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def file_catalog(df: DataFrame) -> DataFrame:
     """Broadcast a per-file table: one row per delivered file, bounded by the file count."""

@@ -6,19 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.functions import MICROS_PER_HOUR, city_key, epoch_micros, hour_bucket
-from cardwatch.operators.sizing import BROADCAST_ROWS, broadcast_if_small
 
 
-def with_terminal_city(tx: DataFrame, history: DataFrame, broadcast_rows: int = BROADCAST_ROWS,
-                       as_of_event_day: bool = False) -> DataFrame:
+def with_terminal_city(tx: DataFrame, history: DataFrame, as_of_event_day: bool = False) -> DataFrame:
     """Add ``city`` and ``matched``: the undeleted terminal version valid at trans_date (both ends inclusive).
 
     With ``as_of_event_day`` the history is read as it stood after the
     snapshot of the transaction's own day: a version closed by a later
     snapshot still counts as open and undeleted on that day.
 
-    The history is broadcast when its checked size allows; a single busy
-    terminal then never concentrates transactions in one task.
+    Adaptive execution broadcasts a small history and otherwise splits the
+    transactions of a busy terminal over several tasks.
     """
     versions = history
     if not as_of_event_day:
@@ -27,7 +25,6 @@ def with_terminal_city(tx: DataFrame, history: DataFrame, broadcast_rows: int =
         F.col("terminal_id").alias("_tid"), F.col("terminal_city").alias("city"),
         F.col("effective_from").alias("_from"), F.col("effective_to").alias("_to"),
         F.col("deleted_flg").alias("_deleted"))
-    versions = broadcast_if_small(versions, broadcast_rows)
     ts = tx["trans_date"]
     if as_of_event_day:
         still_open = F.to_date(versions["_to"]) >= F.to_date(ts)
@@ -40,12 +37,11 @@ def with_terminal_city(tx: DataFrame, history: DataFrame, broadcast_rows: int =
             .drop("_tid", "_from", "_to", "_deleted"))
 
 
-def terminal_lookup_reason(tx: DataFrame, history: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+def terminal_lookup_reason(tx: DataFrame, history: DataFrame) -> DataFrame:
     """For transactions without an undeleted version: unknown_terminal, deleted_version or outside_versions."""
     per_terminal = history.groupBy(F.col("terminal_id").alias("_tid")).agg(
         F.collect_list(F.struct(F.col("effective_from").alias("f"), F.col("effective_to").alias("t"),
                                 F.col("deleted_flg").alias("d"))).alias("_versions"))
-    per_terminal = broadcast_if_small(per_terminal, broadcast_rows)
     joined = tx.join(per_terminal, tx["terminal"] == per_terminal["_tid"], "left")
     ts = F.col("trans_date")
     covering_deleted = F.exists("_versions", lambda v: (v["d"] == 1) & (v["f"] <= ts) & (ts <= v["t"]))

@@ -12,7 +12,7 @@ from cardwatch import schemas as S
 from cardwatch.functions import epoch_micros, ntz_literal
 from cardwatch.operators import merge as M
 from cardwatch.operators.rules import client_chain
-from cardwatch.operators.sizing import broadcast_if_small, file_catalog
+from cardwatch.operators.sizing import file_catalog
 from cardwatch.operators.temporal import terminal_lookup_reason, with_terminal_city
 from cardwatch.plans.model import FACT_COLUMNS, LOAD_ORDER, WarehouseModel
 
@@ -24,7 +24,7 @@ def distinct_texts(raw: DataFrame, column: str) -> DataFrame:
 
 def transactions_with_client(model: WarehouseModel) -> DataFrame:
     chain = client_chain(model.cards, model.accounts, model.clients)
-    return (model.fact.join(broadcast_if_small(chain), "card_num")
+    return (model.fact.join(chain, "card_num")
             .select("trans_id", "trans_date", "card_num", "account_num", "client_id", "passport_num",
                     "passport_valid_to", "valid_to"))
 
@@ -43,9 +43,9 @@ def orphan_transactions(model: WarehouseModel) -> DataFrame:
     cards = model.cards.select("card_num", "account_num")
     accounts = model.accounts.select(F.col("account_num").alias("_acc"), F.col("client").alias("_client"))
     clients = model.clients.select(F.col("client_id").alias("_cid"))
-    t = (model.fact.select("trans_id", "card_num").join(broadcast_if_small(cards), "card_num", "left")
-         .join(broadcast_if_small(accounts), F.col("account_num") == F.col("_acc"), "left")
-         .join(broadcast_if_small(clients), F.col("_client") == F.col("_cid"), "left"))
+    t = (model.fact.select("trans_id", "card_num").join(cards, "card_num", "left")
+         .join(accounts, F.col("account_num") == F.col("_acc"), "left")
+         .join(clients, F.col("_client") == F.col("_cid"), "left"))
     reason = (F.when(F.col("account_num").isNull(), "no_card")
               .when(F.col("_acc").isNull(), "no_account")
               .when(F.col("_cid").isNull(), "no_client"))

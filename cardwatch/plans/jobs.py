@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from cardwatch import schemas as S
@@ -65,10 +65,10 @@ def new_warehouse(inputs: Inputs, root: str, ledger: DataFrame | None = None,
     return wh
 
 
-def record_files(wh: Warehouse, files: DataFrame, feed: str, now: dt.datetime) -> None:
-    """Add one DONE ledger row per (feed, file) not yet recorded."""
+def record_files(wh: Warehouse, files: DataFrame, feed: str, now: dt.datetime, status: str = "DONE") -> None:
+    """Add one ledger row per (feed, file) not yet recorded."""
     rows = files.select(F.lit(feed).alias("source_name"), "file_dt", F.col("file_name").alias("filename"),
-                        ntz_literal(now).alias("processed_at"), F.lit("DONE").alias("status"))
+                        ntz_literal(now).alias("processed_at"), F.lit(status).alias("status"))
     done = wh.read("load_ledger").select("source_name", "filename")
     wh.append(rows.join(done, ["source_name", "filename"], "left_anti"), "load_ledger")
 
@@ -101,21 +101,45 @@ def sync_dimensions(wh: Warehouse, inputs: Inputs, names: Iterable[str] = tuple(
 
 # -- feeds --------------------------------------------------------------------------
 
+def split_late_snapshots(files: list[Row], newest: dt.date | None) -> tuple[list[Row], list[Row]]:
+    """Snapshots to apply in the given order, and those older than one applied before them."""
+    taken, late = [], []
+    for file in files:
+        if newest is not None and file.file_dt < newest:
+            late.append(file)
+        else:
+            taken.append(file)
+            newest = file.file_dt
+    return taken, late
+
+
 def load_terminal_files(wh: Warehouse, inputs: Inputs, files: DataFrame, now: dt.datetime,
                         order: tuple[str, ...] = ("file_dt", "file_name")) -> None:
-    """Stage snapshot files, apply them to the SCD2 history in ``order``, then record them."""
+    """Stage snapshot files, apply them to the SCD2 history in ``order``, then record them.
+
+    A snapshot older than one already applied is refused, since it would close
+    versions before they start. The list of applied files names the history
+    version that holds them and is written first: should a run stop before
+    that version is complete, its files still count as not applied.
+    """
     staged = C.conform_terminals(inputs.terminal_snapshots(), files).persist()
     wh.overwrite_partitions(staged, "stg_terminals")
-    applied = wh.read("terminal_history_applied")
+    version = wh.version("terminal_history")
+    applied = wh.read("terminal_history_applied").where(F.col("history_version") <= version)
+    newest = applied.agg(F.max("file_dt")).first()[0]
     todo = files.join(file_catalog(applied.select("file_name")), "file_name", "left_anti")
-    snapshots = M.number_snapshots(todo, order).persist()
-    if snapshots.limit(1).count():
-        current = wh.read("terminal_history") if wh.has_version("terminal_history") else None
+    taken, late = split_late_snapshots(todo.orderBy(*order).collect(), newest)
+    if taken:
+        snapshots = M.number_snapshots(wh.spark.createDataFrame(taken, files.schema), order)
+        current = wh.read("terminal_history") if version else None
+        added = snapshots.select("file_name", "file_dt", F.lit(version + 1).alias("history_version"))
+        wh.write_snapshot(applied.unionByName(added), "terminal_history_applied")
         wh.write_snapshot(M.scd2_apply(current, staged, snapshots), "terminal_history")
-        wh.write_snapshot(applied.unionByName(snapshots.select("file_name", "file_dt")), "terminal_history_applied")
-    record_files(wh, files, S.FEED_TERMINALS, now)
+    refused = wh.spark.createDataFrame(late, files.schema)
+    record_files(wh, files.join(file_catalog(refused.select("file_name")), "file_name", "left_anti"),
+                 S.FEED_TERMINALS, now)
+    record_files(wh, refused, S.FEED_TERMINALS, now, status="REFUSED")
     staged.unpersist()
-    snapshots.unpersist()
 
 
 def load_blacklist_files(wh: Warehouse, inputs: Inputs, files: DataFrame, now: dt.datetime) -> None:
@@ -201,30 +225,37 @@ def backfill_reports(wh: Warehouse, report_dt: dt.datetime) -> list[dt.date]:
 
 # -- whole runs ------------------------------------------------------------------------
 
+def fixed(files: DataFrame) -> DataFrame:
+    """A list of delivered files as it is now, whatever is written to the tables it came from."""
+    return files.sparkSession.createDataFrame(files.collect(), files.schema)
+
+
 def load_pending(wh: Warehouse, inputs: Inputs, catalog: FeedCatalog, now: dt.datetime,
-                 only: DataFrame | None = None) -> list[dt.date]:
+                 only: DataFrame | None = None,
+                 snapshot_order: tuple[str, ...] = ("file_dt", "file_name")) -> list[dt.date]:
     """Load every file not in the ledger: snapshots and blacklist first, then transactions.
 
     ``only`` (file_name) restricts the load to some delivered files, such as
     those that arrived in one streaming trigger. Returns the business dates
     of the transaction files loaded.
     """
-    pending = feeds.pending_files(catalog.classified, wh.read("load_ledger")).select("file_name")
+    pending = feeds.pending_files(catalog.classified, wh.read("load_ledger"))
     if only is not None:
         pending = pending.join(file_catalog(only.select("file_name").distinct()), "file_name", "left_semi")
-    ordered = feeds.load_order(feeds.pending_files(catalog.classified, wh.read("load_ledger"))
-                               .join(file_catalog(pending), "file_name", "left_semi"))
-    chosen = {}
-    for feed in (S.FEED_TERMINALS, S.FEED_BLACKLIST, S.FEED_TRANSACTIONS):
-        chosen[feed] = catalog.loadable(feed).join(file_catalog(pending), "file_name", "left_semi").persist()
-    load_terminal_files(wh, inputs, chosen[S.FEED_TERMINALS], now)
+    ordered = fixed(feeds.load_order(pending))
+    chosen = {feed: fixed(catalog.loadable(feed).join(file_catalog(ordered.select("file_name")), "file_name", "left_semi"))
+              for feed in (S.FEED_TERMINALS, S.FEED_BLACKLIST, S.FEED_TRANSACTIONS)}
+    load_terminal_files(wh, inputs, chosen[S.FEED_TERMINALS], now, snapshot_order)
     load_blacklist_files(wh, inputs, chosen[S.FEED_BLACKLIST], now)
     load_transaction_files(wh, inputs, chosen[S.FEED_TRANSACTIONS], now)
-    loaded = ordered.join(file_catalog(
-        chosen[S.FEED_TERMINALS].unionByName(chosen[S.FEED_BLACKLIST]).unionByName(chosen[S.FEED_TRANSACTIONS])
-        .select("file_name")), "file_name", "left_semi")
-    update_last_dates(wh, loaded)
-    return sorted(r[0] for r in chosen[S.FEED_TRANSACTIONS].select("file_dt").distinct().collect())
+    names = [files.select("file_name") for files in chosen.values()]
+    update_last_dates(wh, ordered.join(file_catalog(names[0].union(names[1]).union(names[2])), "file_name", "left_semi"))
+    return sorted({r.file_dt for r in chosen[S.FEED_TRANSACTIONS].collect()})
+
+
+def staged_days(wh: Warehouse) -> list[dt.date]:
+    """Business dates of all transaction files loaded so far."""
+    return sorted(r[0] for r in wh.read("stg_transactions").select("file_dt").distinct().collect())
 
 
 def process_inbox(wh: Warehouse, inputs: Inputs, now: dt.datetime, report_dt: dt.datetime) -> list[dt.date]:

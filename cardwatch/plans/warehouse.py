@@ -53,7 +53,7 @@ TABLES = {
     "dim_accounts": Table(S.DIM_ACCOUNTS, kind="snapshot"),
     "dim_clients": Table(S.DIM_CLIENTS, kind="snapshot"),
     "terminal_history": Table(S.TERMINAL_HISTORY, kind="snapshot"),
-    "terminal_history_applied": Table("file_name string, file_dt date", kind="snapshot"),
+    "terminal_history_applied": Table("file_name string, file_dt date, history_version int", kind="snapshot"),
     "last_dates": Table(S.LAST_DATES, kind="snapshot"),
     "load_ledger": Table(S.LOAD_LEDGER),
     "report": Table(S.REPORT + ", event_day date", ("event_day",), "report"),
@@ -140,8 +140,12 @@ class Warehouse:
         t = TABLES[name]
         return self.spark.read.schema(t.schema).parquet(self.table_location(name))
 
+    def version(self, name: str) -> int:
+        """Number of the current version of a snapshot table; 0 before the first write."""
+        return max(self._versions(name), default=0)
+
     def has_version(self, name: str) -> bool:
-        return bool(self._versions(name)) and self._versions(name)[-1] > 0
+        return self.version(name) > 0
 
     # -- writes ------------------------------------------------------------------
     def _write_version(self, df: DataFrame, name: str, version: int) -> None:
@@ -155,17 +159,22 @@ class Warehouse:
         if self._registered:
             self.spark.sql(f"ALTER TABLE {self.database}.{name} SET LOCATION '{self.table_location(name)}'")
 
+    @staticmethod
+    def _by_partition(df: DataFrame, table: Table) -> DataFrame:
+        """Rows of a partition together, large ones split, so files follow data size and not task count."""
+        return df.hint("rebalance", *[F.col(c) for c in table.partition]) if table.partition else df
+
     def overwrite_partitions(self, df: DataFrame, name: str) -> None:
         """Replace exactly the partitions present in ``df`` (dynamic partition overwrite)."""
         t = TABLES[name]
         cols = [c.split(" ")[0] for c in t.schema.split(", ")]
-        (df.select(*cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (self._by_partition(df.select(*cols), t).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*t.partition).parquet(self.path(name)))
 
     def append(self, df: DataFrame, name: str) -> None:
         t = TABLES[name]
         cols = [c.split(" ")[0] for c in t.schema.split(", ")]
-        w = df.select(*cols).write.mode("append")
+        w = self._by_partition(df.select(*cols), t).write.mode("append")
         if t.partition:
             w = w.partitionBy(*t.partition)
         w.parquet(self.path(name))

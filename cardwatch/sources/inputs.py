@@ -29,16 +29,6 @@ class Inputs:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.root.rstrip('/')}/{name}.parquet")
 
-    def _spread(self, df: DataFrame) -> DataFrame:
-        """Spread a scan that yields fewer splits than the cluster has cores.
-
-        Large inputs split into many tasks by themselves and pass through
-        unchanged; a small table stored as one row group would otherwise
-        run every row-level step in a single task.
-        """
-        cores = self.spark.sparkContext.defaultParallelism
-        return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
     def feed_files(self) -> DataFrame:
         """One row per delivered file: name, header line, arrival time."""
         return (self.table("feed_files")
@@ -46,7 +36,7 @@ class Inputs:
                 .dropDuplicates(["file_name"]))
 
     def card_transactions(self) -> DataFrame:
-        return self._spread(self.table("card_transactions").select(*RAW_TRANSACTIONS))
+        return self.table("card_transactions").select(*RAW_TRANSACTIONS)
 
     def terminal_snapshots(self) -> DataFrame:
         return self.table("terminal_snapshots").select(*RAW_TERMINALS)

@@ -1,6 +1,8 @@
 """The whole inbox as a stream: every trigger loads the files that arrived
 since the last one (snapshots and blacklist first, then transactions) and
-replaces the report days of the transaction files it loaded.
+reports every loaded day again. Late rows, new blacklist entries and new
+snapshots can change earlier days, so the reports do not depend on how many
+files a trigger takes.
 
 The stream source is the arrival log of the inbox: one small file per
 delivered file holding its name, header and arrival time. File contents are
@@ -33,8 +35,9 @@ def run_inbox(wh: Warehouse, inputs: Inputs, stream: DataFrame, checkpoint: str,
     catalog = J.FeedCatalog(inputs)
 
     def on_trigger(batch: DataFrame, batch_id: int) -> None:
-        days = J.load_pending(wh, inputs, catalog, now, only=batch.select("file_name"))
-        J.build_reports(wh, days, report_dt)
+        J.load_pending(wh, inputs, catalog, now, only=batch.select("file_name"),
+                       snapshot_order=("received_at", "file_dt", "file_name"))
+        J.build_reports(wh, J.staged_days(wh), report_dt)
 
     return (stream.writeStream.foreachBatch(on_trigger).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())

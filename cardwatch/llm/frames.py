@@ -43,6 +43,7 @@ def count_grams(texts: DataFrame, label: str, order: int) -> dict[str, np.ndarra
 
     Each task counts its own rows; Spark adds the counts up by n-gram. The
     result has ``64**order`` numbers per label, however large the corpus is.
+    Single precision keeps small counts exact and large ones to seven digits.
     """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counter = GramCounter(order)
@@ -57,6 +58,6 @@ def count_grams(texts: DataFrame, label: str, order: int) -> dict[str, np.ndarra
     packed = rows.groupBy("label").agg(F.collect_list("gram").alias("grams"), F.collect_list("n").alias("counts"))
     found = {}
     for row in packed.toLocalIterator():
-        found[row["label"]] = np.zeros(1 << BITS * order, np.int64)
+        found[row["label"]] = np.zeros(1 << BITS * order, np.float32)
         found[row["label"]][np.array(row["grams"])] = row["counts"]
     return found

@@ -33,8 +33,8 @@ def interpolate(counts: np.ndarray, lower: np.ndarray) -> np.ndarray:
     step = min(BLOCK, len(counts), len(lower))
     for at in range(0, len(counts), step):
         seen = counts[at : at + step].reshape(-1, SYMBOLS)
-        total = seen.sum(axis=1, keepdims=True)
-        cut = cuts[np.minimum(seen, 3)]
+        total = seen.sum(axis=1, keepdims=True, dtype=float)
+        cut = cuts[np.minimum(seen, 3).astype(np.int8)]
         spare = np.where(total > 0, cut.sum(axis=1, keepdims=True) / np.maximum(total, 1), 1)
         below = lower[at % len(lower) :][:step].reshape(-1, SYMBOLS)
         found[at : at + step] = ((seen - cut) / np.maximum(total, 1) + spare * below).reshape(-1)
@@ -45,7 +45,7 @@ def probabilities(counts: np.ndarray) -> np.ndarray:
     """Kneser-Ney probability for every n-gram of the order that ``counts`` has."""
     orders = [counts]
     while len(orders[-1]) > SYMBOLS:
-        orders.append((orders[-1].reshape(SYMBOLS, -1) > 0).sum(axis=0))
+        orders.append((orders[-1].reshape(SYMBOLS, -1) > 0).sum(axis=0, dtype=np.float32))
     found = np.full(SYMBOLS, 1 / SYMBOLS, np.float32)
     for level in reversed(orders):
         found = interpolate(level, found)

@@ -22,8 +22,8 @@ def score_perplexity(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     symbols are equally likely.
     """
     counts = count_grams(trusted.select("text", F.lit("trusted").alias("label")), "label", ORDER)
-    likely = np.log(probabilities(counts.get("trusted", np.zeros(1 << BITS * ORDER, np.int64))))
-    model = docs.sparkSession.sparkContext.broadcast(likely)
+    likely = probabilities(counts.pop("trusted", np.zeros(1 << BITS * ORDER, np.float32)))
+    model = docs.sparkSession.sparkContext.broadcast(np.log(likely, out=likely))
 
     @F.pandas_udf("double")
     def perplexity(texts: pd.Series) -> pd.Series:

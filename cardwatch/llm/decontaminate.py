@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cardwatch.llm.frames import stored, text_key
+from cardwatch.llm.frames import short_batches, stored, text_key
 
 SEED_WORDS = 5  # words of a hashed n-gram
 SLICE = 1 << 20  # bytes hashed at once
@@ -143,7 +143,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
             yield batch[["doc_id", "text_key"]].assign(n_words=counts, seeds=found)
 
     ids = T.StructType([docs.select("doc_id").schema[0]]).simpleString()[7:-1].replace("doc_id:", "doc_id ")
-    rows = docs.select("doc_id", text_key(docs).alias("text_key"), "text").mapInPandas(scan, f"{ids}, text_key long, n_words long, seeds {SEED_TYPE}")
+    rows = short_batches(docs).select("doc_id", text_key(docs).alias("text_key"), "text").mapInPandas(scan, f"{ids}, text_key long, n_words long, seeds {SEED_TYPE}")
     rows = stored(rows.withColumn("row", F.monotonically_increasing_id()), "seeds")
 
     @F.pandas_udf("struct<start: long, stop: long>")

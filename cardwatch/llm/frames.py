@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwatch.llm.grams import BITS, GramCounter
+from cardwatch.llm.grams import BITS, SLICE, gram_keys
 from cardwatch.session import new_work_dir
 
 
@@ -38,22 +39,31 @@ def id_fold(doc_id: Column, folds: int) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit(""))) % folds
 
 
+def short_batches(df: DataFrame) -> DataFrame:
+    """``df``, with its session set to hand Python few rows at a time, since texts can be very long."""
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "500")
+    return df
+
+
 def count_grams(texts: DataFrame, label: str, order: int) -> dict[str, np.ndarray]:
     """Occurrences of every n-gram per value of the ``label`` column, over all rows.
 
-    Each task counts its own rows; Spark adds the counts up by n-gram. The
+    Tasks count a million characters at a time; Spark adds the counts up by n-gram. The
     result has ``64**order`` numbers per label, however large the corpus is.
     Single precision keeps small counts exact and large ones to seven digits.
     """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counter = GramCounter(order)
-        for batch in batches:
-            for name, text in zip(batch["label"], batch["text"]):
-                counter.add(name, text)
-        for name, keys, counts in counter.rows():
-            yield pd.DataFrame({"label": name, "gram": keys, "n": counts})
-
-    parts = texts.select(F.col(label).cast("string").alias("label"), "text").dropna().mapInPandas(count, "label string, gram int, n long")
+        waiting: dict[str, list[np.ndarray]] = {}
+        for batch in chain(batches, [None]):
+            if batch is not None:
+                for name, text in zip(batch["label"], batch["text"]):
+                    waiting.setdefault(name, []).extend(gram_keys(text, order))
+            for name in [n for n, keys in waiting.items() if batch is None or sum(map(len, keys)) >= SLICE]:
+                if keys := waiting.pop(name):
+                    found, counts = np.unique(np.concatenate(keys), return_counts=True)
+                    yield pd.DataFrame({"label": name, "gram": found, "n": counts})
+
+    parts = short_batches(texts).select(F.col(label).cast("string").alias("label"), "text").dropna().mapInPandas(count, "label string, gram int, n long")
     rows = parts.groupBy("label", "gram").agg(F.sum("n").alias("n"))
     packed = rows.groupBy("label").agg(F.collect_list("gram").alias("grams"), F.collect_list("n").alias("counts"))
     found = {}

@@ -47,34 +47,3 @@ def gram_keys(text: str, order: int) -> Iterator[np.ndarray]:
             keys |= symbols[k : k + n]
         lead = symbols[n:]
         yield keys
-
-
-class GramCounter:
-    """Counts n-grams per class label; memory depends on the order and the number of labels only."""
-
-    def __init__(self, order: int):
-        self.order, self.size, self.waiting, self.held, self.counts = order, 1 << BITS * order, {}, {}, {}
-
-    def add(self, label, text: str) -> None:
-        for keys in gram_keys(text, self.order):
-            self.waiting.setdefault(label, []).append(keys)
-            self.held[label] = self.held.get(label, 0) + len(keys)
-            if self.held[label] >= 4 * SLICE:
-                self._settle(label)
-
-    def _settle(self, label) -> None:
-        if keys := self.waiting.pop(label, None):
-            new = np.bincount(np.concatenate(keys), minlength=self.size)
-            if label in self.counts:
-                self.counts[label] += new
-            else:
-                self.counts[label] = new.astype(np.int64)
-            self.held[label] = 0
-
-    def rows(self) -> Iterator[tuple[object, np.ndarray, np.ndarray]]:
-        """(label, keys, counts) of the n-grams that occur."""
-        for label in [*self.waiting]:
-            self._settle(label)
-        for label, counts in self.counts.items():
-            keys = np.flatnonzero(counts)
-            yield label, keys, counts[keys]

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cardwatch.llm.frames import stored
+from cardwatch.llm.frames import short_batches, stored
 from cardwatch.llm.tokens import word_tokenizer
 
 RANKED_TOGETHER = 200_000  # pieces that one task numbers
@@ -66,7 +66,7 @@ def cut_documents(docs: DataFrame, vocabulary: str, size: int, end_id: int) -> D
             yield found.assign(doc_id=batch["doc_id"].iloc[row].array)
 
     numbers = [T.StructField(c, T.LongType()) for c in ("start", "length", "ids_crc32", "doc_tokens")]
-    return docs.select("doc_id", "text").mapInPandas(cut, T.StructType([*numbers, docs.select("doc_id").schema[0]]))
+    return short_batches(docs).select("doc_id", "text").mapInPandas(cut, T.StructType([*numbers, docs.select("doc_id").schema[0]]))
 
 
 def pack_documents(docs: DataFrame, vocabulary: str, size: int = 2048, end_id: int = 1) -> DataFrame:

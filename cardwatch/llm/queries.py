@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.llm import decontaminate, html_text, language, packing, perplexity, quality_rules, secrets, simhash, toxicity, urls
-from cardwatch.llm.frames import id_fold, table
+from cardwatch.llm.frames import id_fold, short_batches, table
 
 URL_RULES = [
     urls.Rule("allow", "org"), urls.Rule("block", "example.org", "/es/"), urls.Rule("block", "example.org", "/en/1"),
@@ -57,7 +57,7 @@ def guaranteed_quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def page_main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The article text of every page."""
-    text = table(spark, sf_dir, "pages").select("page_id", "url", html_text.main_text_of("html").alias("text"))
+    text = short_batches(table(spark, sf_dir, "pages")).select("page_id", "url", html_text.main_text_of("html").alias("text"))
     return text.withColumn("n_chars", F.length("text").cast("long"))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from cardwatch.llm.components import components
-from cardwatch.llm.frames import stored, text_key
+from cardwatch.llm.frames import short_batches, stored, text_key
 
 SEED = 42
 CHUNK = 1 << 16  # shingles whose bits are counted at once
@@ -42,7 +42,7 @@ def fingerprints(docs: DataFrame, words: int) -> DataFrame:
     def simhash(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint(t, words) for t in texts], dtype="int64")
 
-    return docs.select("doc_id", text_key(docs).alias("text_key"), simhash("text").alias("fingerprint"))
+    return short_batches(docs).select("doc_id", text_key(docs).alias("text_key"), simhash("text").alias("fingerprint"))
 
 
 def block_masks(max_bits: int) -> list[int]:

@@ -23,6 +23,11 @@ def _byte_symbols() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(others)}
 
 
+@cache
+def _exact_tokenizer(path: str) -> Tokenizer:
+    return Tokenizer.from_file(path)
+
+
 class WordTokenizer:
     """Ids of a vocabulary file as the ``tokenizers`` library gives them, at several times its speed.
 
@@ -31,7 +36,7 @@ class WordTokenizer:
     """
 
     def __init__(self, path: str):
-        self.exact = Tokenizer.from_file(path)
+        self.path = path
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         self.special = [t["content"] for t in spec["added_tokens"]]
@@ -43,7 +48,7 @@ class WordTokenizer:
 
     def ids(self, text: str) -> np.ndarray:
         if any(s in text for s in self.special):
-            return np.array(self.exact.encode(text, add_special_tokens=False).ids, "<u4")
+            return np.array(_exact_tokenizer(self.path).encode(text, add_special_tokens=False).ids, "<u4")
         lower = normalize("NFC", text).replace("Σ", "σ").lower()
         pieces = PIECE.findall(lower)
         return self.merges.encode_to_numpy(" ".join(pieces) + " ").astype("<u4") if pieces else np.zeros(0, "<u4")

@@ -47,7 +47,8 @@ def classify_quality(docs: DataFrame, labels: DataFrame, low: float = 0.001, hig
     """
     good = labels.where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.min("quality").alias("quality")).where("quality = 1").select("doc_id")
     held = id_fold(F.col("doc_id"), folds) == 0
-    trusted = docs.select("doc_id", "text").where(~held).join(good.where(~held), "doc_id")
+    # Labels grow with the corpus, so the join is the same shuffle join at every size.
+    trusted = docs.select("doc_id", "text").where(~held).join(good.where(~held).hint("merge"), "doc_id")
     scored = stored(score_perplexity(docs, trusted), "perplexity")
     sample = scored.where(held).join(good.where(held), "doc_id").where("perplexity is not null")
     level = F.percentile_approx("perplexity", [low, 0.5, high], 100_000)

@@ -74,8 +74,9 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs, labels = table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels")
     held_out = id_fold(F.col("doc_id"), 3) == 1
     marks = labels.where(F.col("doc_id").isNotNull() & ~held_out).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    # Labels grow with the corpus, so the join is the same shuffle join at every size.
     part = id_fold(F.concat(F.lit("part "), F.col("doc_id").cast("string")), 4)
-    labelled = docs.where(~held_out).select("doc_id", "text").join(marks, "doc_id").select("text", "toxic", part.alias("part"))
+    labelled = docs.where(~held_out).select("doc_id", "text").join(marks.hint("merge"), "doc_id").select("text", "toxic", part.alias("part"))
     score = toxicity.toxicity_score(labelled)
     scored = docs.select("doc_id", held_out.alias("held_out"), (F.lit(0.0) if score is None else score).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))

@@ -15,7 +15,7 @@ import datetime as dt
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch import schemas as S
@@ -119,12 +119,11 @@ def rule_counts(inputs: RuleInputs, rules: Iterable[str] = ALL_RULES) -> DataFra
     else:
         frames = frames.withColumn("n_probe", F.lit(0))
     return (frames.where(F.col("_primary") & F.col("on_day"))
-            .select("trans_id", "trans_date", "card_num", "n_city", "n_probe"))
+            .select("trans_id", "trans_date", "card_num", "amt", "n_city", "n_probe"))
 
 
-def fraud_report(inputs: RuleInputs, report_dt: dt.datetime, rules: Iterable[str] = ALL_RULES) -> DataFrame:
-    """Report rows (event_dt, passport, fio, phone, event_type, report_dt) of the chosen rules."""
-    rules = tuple(r for r in ALL_RULES if r in set(rules))
+def rule_hits(inputs: RuleInputs, rules: Iterable[str] = ALL_RULES) -> tuple[DataFrame, dict[str, Column]]:
+    """Report-day transactions with their client, and per rule the number of report rows each gives."""
     counted = rule_counts(inputs, rules)
     chain = client_chain(inputs.cards, inputs.accounts, inputs.clients)
     if BAD_PASSPORT in rules:
@@ -147,15 +146,89 @@ def fraud_report(inputs: RuleInputs, report_dt: dt.datetime, rules: Iterable[str
         counts[CITY_CHANGE] = F.col("n_city")
     if AMOUNT_PROBING in rules:
         counts[AMOUNT_PROBING] = F.col("n_probe")
-    labels = F.concat(*[F.array_repeat(F.lit(LABELS[r]), n) for r, n in counts.items()]) \
-        if len(counts) > 1 else F.array_repeat(F.lit(LABELS[rules[0]]), counts[rules[0]])
-    total = sum((n for n in counts.values()), F.lit(0))
+    return joined, counts
+
+
+def fraud_report(inputs: RuleInputs, report_dt: dt.datetime, rules: Iterable[str] = ALL_RULES) -> DataFrame:
+    """Report rows (event_dt, passport, fio, phone, event_type, report_dt) of the chosen rules."""
+    joined, counts = rule_hits(inputs, tuple(r for r in ALL_RULES if r in set(rules)))
+    labels = F.flatten(F.array(*[F.array_repeat(F.lit(LABELS[r]), n) for r, n in counts.items()]))
+    total = sum(counts.values(), F.lit(0))
     return (joined.where(total > 0)
             .select(F.col("trans_date").alias("event_dt"), F.col("passport_num").alias("passport"), "fio",
                     "phone", F.explode(labels).alias("event_type"),
                     ntz_literal(report_dt).alias("report_dt")))
 
 
+def flagged_transactions(inputs: RuleInputs) -> DataFrame:
+    """One row per transaction with a report row: its client, amount, the rules that hit, and how many rows it gives."""
+    joined, counts = rule_hits(inputs)
+    labels = F.array_sort(F.array_compact(F.array(*[F.when(n > 0, F.lit(LABELS[r])) for r, n in counts.items()])))
+    hits = sum(counts.values(), F.lit(0)).cast("bigint")
+    return joined.select("trans_id", "trans_date", "card_num", "client_id", "amt",
+                         labels.alias("event_types"), hits.alias("hits")).where("hits > 0")
+
+
+def daily_hit_rates(inputs: RuleInputs) -> DataFrame:
+    """Per report day and rule: transactions of the day, how many the rule flags, and their share.
+
+    Days and rules without a hit have a row too; the share is NULL on a day without transactions.
+    """
+    day = F.to_date("trans_date").alias("day")
+    flagged = (flagged_transactions(inputs).select(day, F.explode("event_types").alias("event_type"))
+               .groupBy("day", "event_type").agg(F.count(F.lit(1)).alias("flagged")))
+    loaded = transactions_on_days(inputs.fact, inputs.days).groupBy(day).agg(F.count(F.lit(1)).alias("transactions"))
+    every = inputs.days.select(F.col("report_day").alias("day"),
+                               F.explode(F.lit([LABELS[r] for r in ALL_RULES])).alias("event_type"))
+    counted = every.join(loaded, "day", "left").join(flagged, ["day", "event_type"], "left").fillna(0)
+    return counted.select("day", "event_type", "transactions", "flagged",
+                          F.try_divide("flagged", "transactions").alias("share"))
+
+
+def backtest_thresholds(inputs: RuleInputs, city_minutes: Iterable[int], probing_minutes: Iterable[int],
+                        run_lengths: Iterable[int]) -> DataFrame:
+    """Report rows and clients that the two window rules would give with other limits.
+
+    One row per setting: each of ``city_minutes`` for the city-change rule, and
+    each pair of ``probing_minutes`` and ``run_lengths`` for amount probing.
+    All settings of a rule are counted in one pass over its hour frames.
+    """
+    micros = 60 * 1_000_000
+    city = [(LABELS[CITY_CHANGE], m, None, f"n_{m}") for m in city_minutes]
+    probing = [(LABELS[AMOUNT_PROBING], m, n, f"n_{m}_{n}") for m in probing_minutes for n in run_lengths]
+    fact = inputs.fact.where(F.col("card_num").isNotNull())
+    on_days = transactions_on_days(fact, inputs.days).withColumn("on_day", F.lit(True))
+
+    located = with_terminal_city(on_days, inputs.history).drop("matched")
+    hours = -(-max(m for _, m, _, _ in city) // 60)
+    moved = city_change_counts(hour_frames(located, with_sentinels=False, context_hours=hours),
+                               {name: m * micros for _, m, _, name in city})
+
+    longest = max(m for _, m, _, _ in probing) * micros
+    before = lookback_rows(fact, inputs.days, longest).withColumn("on_day", F.lit(False))
+    probed = hour_frames(on_days.unionByName(before).withColumn("city", F.lit(None).cast("string")))
+    for minutes in dict.fromkeys(m for _, m, _, _ in probing):
+        probed = probing_ends(probed, minutes * micros, min(n for _, _, n, _ in probing))
+        for _, _, length, name in (s for s in probing if s[1] == minutes):
+            probed = probing_tie_counts(probed, name, length)
+        probed = probed.drop("_run_end", "_run_start", "_run_rows")
+
+    cards = client_chain(inputs.cards, inputs.accounts, inputs.clients).select("card_num", "client_id")
+
+    def per_client(rows: DataFrame, settings: list[tuple]) -> DataFrame:
+        hits = F.array(*[F.struct(F.lit(name).alias("setting"), F.col(name).alias("n")) for *_, name in settings])
+        return (rows.where(F.col("_primary") & F.col("on_day"))
+                .select("card_num", F.explode(F.filter(hits, lambda h: h["n"] > 0)).alias("h"))
+                .groupBy("card_num", "h.setting").agg(F.sum("h.n").alias("n")).join(cards, "card_num")
+                .groupBy("setting", "client_id").agg(F.sum("n").alias("n")))
+
+    found = (per_client(moved, city).unionByName(per_client(probed, probing))
+             .groupBy("setting").agg(F.sum("n").alias("hits"), F.count("client_id").alias("clients")))
+    settings = inputs.fact.sparkSession.createDataFrame(
+        city + probing, "event_type string, minutes int, min_rows int, setting string")
+    return settings.join(found, "setting", "left").fillna(0, ["hits", "clients"]).drop("setting")
+
+
 def probing_runs(fact: DataFrame, days: DataFrame) -> DataFrame:
     """Qualifying amount-probing runs per card and evaluation day (no client join).
 

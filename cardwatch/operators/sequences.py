@@ -65,21 +65,22 @@ def _bucket_day(bucket) -> Column:
     return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(bucket / F.lit(_DAY_HOURS)).cast("int"))
 
 
-def hour_frames(rows: DataFrame, with_sentinels: bool = True, as_of_day: bool = False) -> DataFrame:
+def hour_frames(rows: DataFrame, with_sentinels: bool = True, as_of_day: bool = False,
+                context_hours: int = 1) -> DataFrame:
     """Primary, context and sentinel rows keyed by (card_num, _bucket).
 
     ``rows`` has card_num, trans_id, trans_date, amt, oper_result, city,
     ``on_day`` (row lies on a report day) and ``visible_from`` (date from
     which the row is loaded, NULL for always). A row takes part in the
-    frames of a bucket only when visible on that bucket's day. Marker
-    columns: _primary, _sentinel, _us (epoch micros), _day.
+    frames of a bucket only when visible on that bucket's day. Rows serve as
+    context for ``context_hours`` more hours. Marker columns: _primary, _sentinel, _us (epoch micros), _day.
     """
     base = (rows.withColumn("_us", epoch_micros("trans_date"))
             .withColumn("_h", F.floor(F.col("_us") / F.lit(MICROS_PER_HOUR)))
             .withColumn("_day", F.to_date("trans_date")))
     cols = ["card_num", "trans_id", "trans_date", "amt", "oper_result", "city", "on_day", "_us", "_day"]
-    # One pass emits each row twice: offset 0 in its own hour, offset 1 as context of the next.
-    frames = (base.select(*cols, "_h", "visible_from", F.explode(F.array(F.lit(0), F.lit(1))).alias("_offset"))
+    # One pass emits each row in its own hour (offset 0) and as context of the next ones.
+    frames = (base.select(*cols, "_h", "visible_from", F.explode(F.lit([*range(context_hours + 1)])).alias("_offset"))
               .select(*cols, (F.col("_h") + F.col("_offset")).alias("_bucket"),
                       (F.col("_offset") == 0).alias("_primary"), "visible_from")
               .where(_visible(_bucket_day(F.col("_bucket"))))
@@ -93,22 +94,22 @@ def hour_frames(rows: DataFrame, with_sentinels: bool = True, as_of_day: bool =
     return frames
 
 
-def city_change_counts(frames: DataFrame) -> DataFrame:
+def city_change_counts(frames: DataFrame, windows: dict[str, int] | None = None) -> DataFrame:
     """Add ``n_city``: earlier same-day rows of the card within one hour in another city.
 
-    Rows within the hour are all earlier rows less those before it. Both are
-    running counts, so a busy card costs no more per row than a quiet one.
+    ``windows`` names other columns and the microseconds each looks back. Rows within a window are all earlier rows
+    less those before it. Both are running counts, so a busy card costs no more per row than a quiet one.
     """
     real = F.when(~F.col("_sentinel"), F.lit(1))
 
-    def within_hour(*keys: str) -> Column:
+    def within(micros: int, *keys: str) -> Column:
         w = Window.partitionBy("card_num", "_bucket", "_day", *keys).orderBy("_us")
         earlier = F.count(real).over(w.rangeBetween(Window.unboundedPreceding, -1))
-        return earlier - F.count(real).over(w.rangeBetween(Window.unboundedPreceding, -CITY_WINDOW_MICROS - 1))
+        return earlier - F.count(real).over(w.rangeBetween(Window.unboundedPreceding, -micros - 1))
 
-    return (frames.withColumn("_city_key", city_key("city"))
-            .withColumn("n_city", (within_hour() - within_hour("_city_key")).cast("int"))
-            .drop("_city_key"))
+    found = {name: (within(micros) - within(micros, "_city_key")).cast("int")
+             for name, micros in (windows or {"n_city": CITY_WINDOW_MICROS}).items()}
+    return frames.withColumn("_city_key", city_key("city")).withColumns(found).drop("_city_key")
 
 
 def probing_ends(frames: DataFrame, span_micros: int = PROBING_SPAN_MICROS,
@@ -146,7 +147,8 @@ def probing_ends(frames: DataFrame, span_micros: int = PROBING_SPAN_MICROS,
             .drop("_prev_us", "_prev_amt", "_prev_res", "_rn", "_is_start", "_start_rn", "_start_us"))
 
 
-def probing_tie_counts(marked: DataFrame) -> DataFrame:
-    """Add ``n_probe``: how many qualifying runs of the card end at exactly the row's time."""
+def probing_tie_counts(marked: DataFrame, name: str = "n_probe", min_rows: int = 0) -> DataFrame:
+    """Add ``n_probe``: how many qualifying runs (of ``min_rows`` or more) of the card end at exactly the row's time."""
     w = Window.partitionBy("card_num", "_bucket", "_us")
-    return marked.withColumn("n_probe", F.sum(F.col("_run_end").cast("int")).over(w).cast("int"))
+    ends = F.col("_run_end") & (F.coalesce("_run_rows", F.lit(0)) >= min_rows)
+    return marked.withColumn(name, F.sum(ends.cast("int")).over(w).cast("int"))

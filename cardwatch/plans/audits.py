@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwatch import schemas as S
-from cardwatch.functions import epoch_micros, ntz_literal
+from cardwatch.functions import epoch_micros, ntz_literal, strip_space
+from cardwatch.operators import conform as C
 from cardwatch.operators import merge as M
 from cardwatch.operators.rules import client_chain
 from cardwatch.operators.sizing import file_catalog
@@ -184,3 +185,45 @@ def report_drift(old: DataFrame, new: DataFrame) -> DataFrame:
 def days_of(df: DataFrame, column: str, name: str = "day") -> DataFrame:
     return df.select(F.to_date(column).alias(name)).where(F.col(name).isNotNull()).distinct()
 
+
+
+def snapshot_quality(model: WarehouseModel) -> DataFrame:
+    """Per accepted terminal snapshot: missing cities, cities that gained trailing white space, changed addresses.
+
+    The last two compare a terminal with the same one in the snapshot before.
+    """
+    snapshots = file_catalog(model.snapshots_up_to().select("file_name", "file_dt", "seq"))
+    rows = model.inputs.terminal_snapshots().join(snapshots, "file_name")
+    w = Window.partitionBy("terminal_id").orderBy("seq")
+    city, address = F.col("terminal_city"), F.col("terminal_address")
+    before = F.lag(F.struct("seq", city.alias("city"), address.alias("address"))).over(w)
+    rows = rows.withColumn("_was", F.when(before["seq"] == F.col("seq") - 1, before))
+    was = F.col("_was")
+    added = F.substr(city, F.length(was["city"]) + 1)
+    counts = rows.groupBy("file_name").agg(
+        F.count_if(F.coalesce(strip_space(city), F.lit("")) == "").alias("missing_cities"),
+        F.count_if(city.startswith(was["city"]) & (added != "") & (strip_space(added) == "")).alias("spaced_cities"),
+        F.count_if(was.isNotNull() & ~address.eqNullSafe(was["address"])).alias("address_changes"))
+    return (snapshots.join(counts, "file_name", "left").fillna(0)
+            .select("file_name", "file_dt", "missing_cities", "spaced_cities", "address_changes"))
+
+
+def contract_violations(model: WarehouseModel) -> DataFrame:
+    """Counts of missing required values and of texts longer than their column allows, per input table and column."""
+    tables = {
+        "card_transactions": C.staged_transactions(model.conformed_transactions),
+        "terminal_snapshots": C.conform_terminals(model.inputs.terminal_snapshots(), model.loadable_files(S.FEED_TERMINALS)),
+        "blacklist_entries": model.conformed_blacklist,
+        "cards": model.inputs.cards().withColumnRenamed("account_num", "account"),
+        "accounts": model.inputs.accounts().withColumnRenamed("account_num", "account"),
+        "cardholders": model.inputs.cardholders(),
+    }
+    found = None
+    for table, rows in tables.items():
+        checks = {(c, "missing"): F.col(c).isNull() for c in S.REQUIRED_VALUES.get(table, ())}
+        checks |= {(c, "too_long"): F.length(F.rtrim(F.col(c))) > width for c, width in S.TEXT_WIDTHS[table].items()}
+        counts = rows.agg(F.array(*[
+            F.struct(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"), F.lit(problem).alias("problem"),
+                     F.count_if(bad).alias("rows")) for (c, problem), bad in checks.items()]).alias("found"))
+        found = counts if found is None else found.unionByName(counts)
+    return found.select(F.inline("found")).where(F.col("rows") > 0)

@@ -58,6 +58,14 @@ def ingest_terminal_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.read("terminal_history")
 
 
+def ingest_terminals_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The terminal history from snapshots in arrival order; late older ones are refused and recorded as such."""
+    inputs, wh = _fresh(spark, data_dir, "terminals-on-arrival")
+    files = J.FeedCatalog(inputs).loadable(S.FEED_TERMINALS)
+    J.load_terminal_files(wh, inputs, files, RUN_TIME, order=("received_at", "file_dt"))
+    return wh.read("terminal_history")
+
+
 def ingest_passport_blacklist(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, wh = _fresh(spark, data_dir, "ingest-blacklist")
     catalog = J.FeedCatalog(inputs)

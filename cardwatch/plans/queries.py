@@ -32,6 +32,7 @@ REPORT_DAY = dt.date(2025, 9, 15)
 REFRESH_DAYS = (dt.date(2025, 9, 2), dt.date(2025, 9, 6))
 CURRENT_AT = dt.datetime(2025, 9, 30, 12, 0, 0)
 PERIOD = (dt.date(2025, 9, 1), dt.date(2025, 9, 30))
+CITY_MINUTES, PROBING_MINUTES, RUN_LENGTHS = (15, 30, 60, 120), (10, 20, 30), (3, 4, 5)
 
 
 def model(spark: SparkSession, data_dir: str) -> WarehouseModel:
@@ -251,8 +252,33 @@ def fraud_report_for_day_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return _report(spark, data_dir, days=[REPORT_DAY])
 
 
+def flagged_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every transaction that a rule flags, for analysts to open cases."""
+    return R.flagged_transactions(model(spark, data_dir).rule_inputs())
+
+
+def daily_rule_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each day's transactions that each rule flags, to watch rules drift."""
+    return R.daily_hit_rates(model(spark, data_dir).rule_inputs())
+
+
+def backtest_rule_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the window rules would report with other time limits and run lengths."""
+    return R.backtest_thresholds(model(spark, data_dir).rule_inputs(), CITY_MINUTES, PROBING_MINUTES, RUN_LENGTHS)
+
+
 # -- audits --------------------------------------------------------------------
 
+def terminal_snapshot_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Defects of each terminal snapshot that would otherwise reach the history."""
+    return A.snapshot_quality(model(spark, data_dir))
+
+
+def warehouse_contract_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incoming rows that break the warehouse's column rules, counted."""
+    return A.contract_violations(model(spark, data_dir))
+
+
 def orphan_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.orphan_transactions(model(spark, data_dir))
 

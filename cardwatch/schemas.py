@@ -53,6 +53,23 @@ HEADER_ALIASES = {
 # Candidate delimiters of a text feed header, in tie-breaking order.
 TEXT_DELIMITERS = (";", ",", "\t", "|")
 
+# Input columns that must hold a value, and the most characters a text column may hold.
+REQUIRED_VALUES = {
+    "card_transactions": ("trans_id", "trans_date"),
+    "terminal_snapshots": ("terminal_id",),
+    "blacklist_entries": ("passport_num", "entry_dt"),
+    "cards": ("account",),
+}
+TEXT_WIDTHS = {
+    "card_transactions": {"trans_id": 128, "card_num": 64, "oper_type": 64, "oper_result": 32, "terminal": 64},
+    "terminal_snapshots": {"terminal_id": 64, "terminal_type": 64, "terminal_city": 128, "terminal_address": 256},
+    "blacklist_entries": {"passport_num": 32},
+    "cards": {"card_num": 64, "account": 128},
+    "accounts": {"account": 128, "client": 128},
+    "cardholders": {"client_id": 128, "last_name": 128, "first_name": 128, "patronymic": 128,
+                    "passport_num": 32, "phone": 64},
+}
+
 # Tracked attributes of the dimensions.
 CARD_KEY, CARD_TRACKED = "card_num", ("account_num",)
 ACCOUNT_KEY, ACCOUNT_TRACKED = "account_num", ("valid_to", "client")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.functions import MICROS_PER_HOUR, city_key, epoch_micros, hour_bucket
+from cardwatch.functions import city_key, hour_bucket
 
 
 def with_terminal_city(tx: DataFrame, history: DataFrame, as_of_event_day: bool = False) -> DataFrame:
@@ -57,20 +57,22 @@ def city_change_pairs(tx: DataFrame) -> DataFrame:
     ``tx`` has card_num, trans_id, trans_date, city. The band join is keyed
     by (card, day, hour bucket of t2); t1 is offered to its own hour and the
     next one, so a busy card is split into hour-sized tasks instead of one
-    task per card and day.
+    task per card and day. On a stream, ``tx`` also has ``event_time``, the
+    watermarked time by which Spark drops rows that can no longer pair.
     """
+    time = "event_time" if "event_time" in tx.columns else "trans_date"
     t = tx.select("card_num", "trans_id", "trans_date", "city",
-                  epoch_micros("trans_date").alias("_us"), hour_bucket("trans_date").alias("_h"),
+                  F.col(time).alias("_at"), hour_bucket("trans_date").alias("_h"),
                   F.to_date("trans_date").alias("_day"))
     later = t.select("card_num", F.col("trans_id").alias("trans_id2"), F.col("trans_date").alias("trans_date2"),
-                     F.col("city").alias("city2"), F.col("_us").alias("_us2"), F.col("_h").alias("_jb"),
+                     F.col("city").alias("city2"), F.col("_at").alias("_at2"), F.col("_h").alias("_jb"),
                      F.col("_day").alias("_day2"))
     earlier = t.select("card_num", F.col("trans_id").alias("trans_id1"), F.col("trans_date").alias("trans_date1"),
-                       F.col("city").alias("city1"), F.col("_us").alias("_us1"), "_day",
+                       F.col("city").alias("city1"), F.col("_at").alias("_at1"), "_day",
                        F.explode(F.array(F.col("_h"), F.col("_h") + 1)).alias("_jb"))
     cond = [earlier["card_num"] == later["card_num"], earlier["_jb"] == later["_jb"],
             earlier["_day"] == later["_day2"],
-            earlier["_us1"] < later["_us2"], later["_us2"] <= earlier["_us1"] + F.lit(MICROS_PER_HOUR),
+            earlier["_at1"] < later["_at2"], later["_at2"] <= earlier["_at1"] + F.expr("INTERVAL 1 HOUR"),
             city_key(earlier["city1"]) != city_key(later["city2"])]
     return earlier.join(later, cond).select(
         earlier["card_num"], "trans_id1", "trans_date1", "city1", "trans_id2", "trans_date2", "city2")

@@ -1,0 +1,26 @@
+"""City-change alerts on a stream that stops and goes on."""
+
+import datetime as dt
+import tempfile
+
+from cardwatch import schemas as S
+from cardwatch.streaming import feed_stream as FS
+
+
+def test_each_pair_is_stored_once_across_restarts(spark):
+    folder = tempfile.mkdtemp(prefix="alerts-")
+    day = dt.datetime(2025, 9, 3)
+    terminals = [(t, "ATM", city, "", dt.datetime(2025, 1, 1), S.OPEN_END, 0) for t, city in (("o", "Oslo"), ("b", "Bergen"))]
+    history = spark.createDataFrame(terminals, S.TERMINAL_HISTORY)
+
+    def arrive(*rows):
+        """Made-up transactions (id, minutes after midnight, terminal) of one card, then a run of the stream."""
+        data = [(i, day + dt.timedelta(minutes=m), "card", "PAYMENT", None, "SUCCESS", t) for i, m, t in rows]
+        spark.createDataFrame(data, S.FACT_TRANSACTIONS).selectExpr("*", "to_date(trans_date) trans_day").write.mode("append").partitionBy("trans_day").parquet(f"{folder}/fact")
+        FS.city_alert_stream(FS.fact_stream(spark, f"{folder}/fact"), history, f"{folder}/alerts", f"{folder}/state").awaitTermination()
+        return sorted((r.trans_id1, r.trans_id2) for r in FS.read_city_alerts(spark, f"{folder}/alerts").collect())
+
+    assert arrive(("1", 600, "o"), ("2", 660, "b"), ("3", 661, "b")) == [("1", "2")]
+    assert arrive(("4", 2 * 1440 + 1439, "o")) == [("1", "2")]
+    # Two days late, and still paired with rows of both earlier runs.
+    assert arrive(("5", 630, "o"), ("6", 630, "x")) == [("1", "2"), ("1", "6"), ("5", "2"), ("5", "3"), ("6", "2"), ("6", "3")]

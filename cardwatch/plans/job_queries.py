@@ -190,8 +190,9 @@ def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     ledgered = wh.read("load_ledger").select(F.col("filename").alias("file_name"))
     J.load_transaction_files(wh, inputs, tx_files.join(ledgered, "file_name", "left_semi"), RUN_TIME,
                              record=False)
-    pending = tx_files.join(ledgered, "file_name", "left_anti")
-    return J.load_transaction_files(wh, inputs, pending, RUN_TIME)
+    loaded = wh.read("fact_transactions").select("trans_id").checkpoint()
+    J.load_transaction_files(wh, inputs, J.fixed(tx_files.join(ledgered, "file_name", "left_anti")), RUN_TIME)
+    return wh.read("fact_transactions").join(loaded, "trans_id", "left_anti").select(*FACT_COLUMNS)
 
 
 def daily_run_reports(spark: SparkSession, data_dir: str) -> DataFrame:

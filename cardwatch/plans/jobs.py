@@ -101,6 +101,11 @@ def sync_dimensions(wh: Warehouse, inputs: Inputs, names: Iterable[str] = tuple(
 
 # -- feeds --------------------------------------------------------------------------
 
+def file_days(files: DataFrame) -> list[dt.date]:
+    """Business dates of the given files."""
+    return sorted({r.file_dt for r in files.select("file_dt").collect()})
+
+
 def split_late_snapshots(files: list[Row], newest: dt.date | None) -> tuple[list[Row], list[Row]]:
     """Snapshots to apply in the given order, and those older than one applied before them."""
     taken, late = [], []
@@ -123,7 +128,7 @@ def load_terminal_files(wh: Warehouse, inputs: Inputs, files: DataFrame, now: dt
     that version is complete, its files still count as not applied.
     """
     staged = C.conform_terminals(inputs.terminal_snapshots(), files).persist()
-    wh.overwrite_partitions(staged, "stg_terminals")
+    wh.replace_days(staged, "stg_terminals", file_days(files))
     version = wh.version("terminal_history")
     applied = wh.read("terminal_history_applied").where(F.col("history_version") <= version)
     newest = applied.agg(F.max("file_dt")).first()[0]
@@ -146,38 +151,45 @@ def load_blacklist_files(wh: Warehouse, inputs: Inputs, files: DataFrame, now: d
     """Stage blacklist rows, quarantine rows missing a passport or date, append unseen pairs, record files."""
     conformed = C.conform_blacklist(inputs.blacklist_entries(), files).persist()
     good = conformed.where(F.col("reason").isNull())
-    wh.overwrite_partitions(good, "stg_blacklist")
-    wh.overwrite_partitions(conformed.where(F.col("reason").isNotNull())
-                            .withColumn("entry_dt", F.col("entry_ts")), "quarantine_blacklist")
+    rejected = conformed.where(F.col("reason").isNotNull()).withColumn("entry_dt", F.col("entry_ts"))
+    days = file_days(files)
+    wh.replace_days(good, "stg_blacklist", days)
+    wh.replace_days(rejected, "quarantine_blacklist", days)
     fresh = blacklist_fact(conformed).join(wh.read("fact_blacklist"), ["passport_num", "entry_dt"], "left_anti")
     wh.append(fresh, "fact_blacklist")
     record_files(wh, files, S.FEED_BLACKLIST, now)
     conformed.unpersist()
 
 
+def stage_transactions(wh: Warehouse, conformed: DataFrame, files: DataFrame) -> None:
+    """Replace the staged and quarantined rows of ``files`` with their conformed rows."""
+    days = file_days(files)
+    wh.replace_days(C.staged_transactions(conformed), "stg_transactions", days)
+    wh.replace_days(C.quarantined_transactions(conformed), "quarantine_transactions", days)
+
+
+def append_new_transactions(wh: Warehouse, conformed: DataFrame) -> None:
+    """Append the first occurrence of each trans_id that the fact does not hold yet."""
+    known = wh.read("fact_transactions").select("trans_id")
+    fresh = transaction_fact(C.loadable(conformed)).join(known, "trans_id", "left_anti")
+    wh.append(fresh.withColumn("trans_day", F.to_date("trans_date")), "fact_transactions")
+
+
 def stage_transaction_files(wh: Warehouse, inputs: Inputs, files: DataFrame) -> DataFrame:
     """Conform and stage transaction files (replacing their partitions); returns the conformed rows."""
     conformed = C.conform_transactions(inputs.card_transactions(), files).persist()
-    wh.overwrite_partitions(C.staged_transactions(conformed), "stg_transactions")
-    wh.overwrite_partitions(C.quarantined_transactions(conformed), "quarantine_transactions")
+    stage_transactions(wh, conformed, files)
     return conformed
 
 
 def load_transaction_files(wh: Warehouse, inputs: Inputs, files: DataFrame, now: dt.datetime,
-                           record: bool = True) -> DataFrame:
-    """Stage files, append the first occurrence of each unseen trans_id to the fact, record files.
-
-    Returns the appended fact rows.
-    """
+                           record: bool = True) -> None:
+    """Stage files, append the first occurrence of each unseen trans_id to the fact, record files."""
     conformed = stage_transaction_files(wh, inputs, files)
-    known = wh.read("fact_transactions").select("trans_id")
-    fresh = (transaction_fact(C.loadable(conformed)).join(known, "trans_id", "left_anti")
-             .checkpoint(eager=True))
-    wh.append(fresh.withColumn("trans_day", F.to_date("trans_date")), "fact_transactions")
+    append_new_transactions(wh, conformed)
     if record:
         record_files(wh, files, S.FEED_TRANSACTIONS, now)
     conformed.unpersist()
-    return fresh
 
 
 # -- reports ---------------------------------------------------------------------------
@@ -250,7 +262,7 @@ def load_pending(wh: Warehouse, inputs: Inputs, catalog: FeedCatalog, now: dt.da
     load_transaction_files(wh, inputs, chosen[S.FEED_TRANSACTIONS], now)
     names = [files.select("file_name") for files in chosen.values()]
     update_last_dates(wh, ordered.join(file_catalog(names[0].union(names[1]).union(names[2])), "file_name", "left_semi"))
-    return sorted({r.file_dt for r in chosen[S.FEED_TRANSACTIONS].collect()})
+    return file_days(chosen[S.FEED_TRANSACTIONS])
 
 
 def staged_days(wh: Warehouse) -> list[dt.date]:

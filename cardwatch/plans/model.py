@@ -54,11 +54,11 @@ def blacklist_fact(conformed: DataFrame) -> DataFrame:
 class WarehouseModel:
     """All warehouse tables of one data folder.
 
-    With ``persist`` (the default) the shared tables (file catalog,
-    conformed rows, fact, blacklist, dimensions, history) are persisted
-    (memory, spilling to disk) when first computed, so the many plans that
-    reuse them read them once; a lost executor's blocks are recomputed from
-    lineage. Load jobs write these tables to storage instead.
+    With ``persist`` (the default) the shared smaller tables (file catalog,
+    blacklist, dimensions, history) are persisted (memory, spilling to disk)
+    when first computed; a lost executor's blocks are recomputed from lineage.
+    Transactions are persisted only for the rules, which read the fact
+    several times. Other plans read just the columns they need of them.
     """
 
     def __init__(self, inputs: Inputs, persist: bool = True):
@@ -86,8 +86,7 @@ class WarehouseModel:
 
     @cached_property
     def conformed_transactions(self) -> DataFrame:
-        return self._keep(C.conform_transactions(self.inputs.card_transactions(),
-                                                 self.loadable_files(S.FEED_TRANSACTIONS)))
+        return C.conform_transactions(self.inputs.card_transactions(), self.loadable_files(S.FEED_TRANSACTIONS))
 
     @cached_property
     def loadable_transactions(self) -> DataFrame:
@@ -95,7 +94,7 @@ class WarehouseModel:
 
     @cached_property
     def fact(self) -> DataFrame:
-        return self._keep(transaction_fact(self.loadable_transactions))
+        return transaction_fact(self.loadable_transactions)
 
     @cached_property
     def terminal_validation(self) -> DataFrame:
@@ -146,7 +145,7 @@ class WarehouseModel:
         return self._keep(feeds.report_days(self.classified, self.headers))
 
     def rule_inputs(self, days: DataFrame | None = None) -> RuleInputs:
-        return RuleInputs(fact=self.fact, cards=self.cards, accounts=self.accounts, clients=self.clients,
+        return RuleInputs(fact=self._keep(self.fact), cards=self.cards, accounts=self.accounts, clients=self.clients,
                           blacklist=self.blacklist, history=self.history,
                           days=self.report_days if days is None else days)
 

@@ -21,7 +21,7 @@ from cardwatch.operators import rules as R
 from cardwatch.operators.temporal import city_change_pairs as pair_transactions
 from cardwatch.operators.temporal import with_terminal_city
 from cardwatch.plans import audits as A
-from cardwatch.plans.model import WarehouseModel
+from cardwatch.plans.model import FACT_COLUMNS, LOAD_ORDER, WarehouseModel
 from cardwatch.sources import feeds
 from cardwatch.sources.inputs import Inputs
 
@@ -217,8 +217,8 @@ def city_change_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def probing_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     m = model(spark, data_dir)
-    days = A.days_of(m.fact, "trans_date", "report_day")
-    return R.probing_runs(m.fact, days)
+    fact = m.fact.persist()  # read for its days, for the runs and for the rows before them
+    return R.probing_runs(fact, A.days_of(fact, "trans_date", "report_day"))
 
 
 def _report(spark: SparkSession, data_dir: str, rules=R.ALL_RULES, days=None) -> DataFrame:
@@ -335,8 +335,8 @@ def report_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_run_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each report day as a daily run would have seen it, in one set-based plan."""
     m = model(spark, data_dir)
-    first_seen = M.first_occurrence(m.loadable_transactions, "trans_id", ("file_dt", "file_name", "line_no"), ())
-    fact = m.fact.join(first_seen.select("trans_id", F.col("first_file_dt").alias("visible_from")), "trans_id")
+    first = M.first_occurrence(m.loadable_transactions, "trans_id", LOAD_ORDER, FACT_COLUMNS[1:])
+    fact = first.select(*FACT_COLUMNS, F.col("first_file_dt").alias("visible_from")).persist()
     blacklist = A.blacklist_new_entries(m).select("passport_num", "entry_dt",
                                                   F.col("file_dt").alias("visible_from"))
     inputs = R.RuleInputs(fact=fact, cards=m.cards, accounts=m.accounts, clients=m.clients, blacklist=blacklist,

@@ -3,8 +3,8 @@
 Layout (all paths below ``root``):
 
 * ``stg_*`` / ``quarantine_*``: staging and rejected rows, partitioned by
-  ``file_dt``; a load overwrites only the partitions of its own files, so a
-  retried file replaces its rows instead of adding them twice.
+  ``file_dt``; a load replaces the partitions of its own files and no others,
+  so a retried file neither adds rows twice nor leaves old rejects behind.
 * ``fact_transactions`` (partitioned by ``trans_day``), ``fact_blacklist``:
   append-only facts; loads append only unseen keys.
 * ``dim_*``, ``terminal_history``, ``last_dates``: snapshot tables. Each
@@ -179,21 +179,25 @@ class Warehouse:
             w = w.partitionBy(*t.partition)
         w.parquet(self.path(name))
 
-    def replace_report_days(self, rows: DataFrame, days: Iterable[dt.date]) -> None:
-        """Replace the given report days whole: days with rows by dynamic overwrite,
-        days left without rows by overwriting their partition folder with no rows.
+    def replace_days(self, rows: DataFrame, name: str, days: Iterable[dt.date]) -> None:
+        """Replace the partitions of ``days`` whole, also those for which ``rows`` has nothing.
 
-        The rows are persisted first so the rule plan runs once.
+        Of the latter, only days that still hold earlier rows are written. ``rows``
+        is read twice, so callers persist it.
         """
+        column = TABLES[name].partition[0]
+        self.overwrite_partitions(rows, name)
+        kept = {r[0] for r in rows.select(column).distinct().collect()}
+        for day in sorted(set(days) - kept):
+            folder = f"{self.path(name)}/{column}={day.isoformat()}"
+            if self._exists(folder):
+                empty_frame(self.spark, TABLES[name].schema).drop(column).write.mode("overwrite").parquet(folder)
+
+    def replace_report_days(self, rows: DataFrame, days: Iterable[dt.date]) -> None:
+        """Replace the given report days whole; the rules behind ``rows`` run once."""
         days = sorted(set(days))
         if not days:
             return
-        rows = rows.withColumn("event_day", F.to_date("event_dt")).where(F.col("event_day").isin(days))
-        rows = rows.persist()
-        self.overwrite_partitions(rows, "report")
-        kept = {r[0] for r in rows.select("event_day").distinct().collect()}
+        rows = rows.withColumn("event_day", F.to_date("event_dt")).where(F.col("event_day").isin(days)).persist()
+        self.replace_days(rows, "report", days)
         rows.unpersist()
-        for day in days:
-            if day not in kept:
-                (empty_frame(self.spark, S.REPORT).write.mode("overwrite")
-                 .parquet(f"{self.path('report')}/event_day={day.isoformat()}"))

@@ -62,6 +62,16 @@ def test_replacing_days_clears_days_without_hits(spark):
     assert spark.table(f"{wh.database}.v_term_current").count() == 0
 
 
+def test_retried_file_leaves_no_old_rejects(spark):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    wh.create()
+    days = [dt.date(2025, 9, 2), dt.date(2025, 9, 3)]
+    rejects = spark.createDataFrame([(f"{d}.txt", 1, None, "x", "missing_id", d) for d in days], S.QUARANTINE_TRANSACTIONS)
+    wh.replace_days(rejects, "quarantine_transactions", days)
+    wh.replace_days(rejects.limit(0), "quarantine_transactions", days[:1])
+    assert [r.file_dt for r in wh.read("quarantine_transactions").collect()] == days[1:]
+
+
 def test_resume_completes_the_fact(spark, small_dir):
     from cardwatch.plans import job_queries as jq
     appended = jq.resume_after_stop(spark, small_dir)

@@ -38,33 +38,31 @@ def secret_value(span: Column) -> Column:
     return F.when(span["kind"] == "assign", F.regexp_extract(span["value"], ASSIGN, 2)).otherwise(span["value"])
 
 
-def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_id", max_owners: int = 3, max_repositories: int = 20) -> DataFrame:
-    """One row per row of ``docs`` (doc_id, text and the two named columns): its secrets.
+def find_secrets(docs: DataFrame, owner: str = "source", max_owners: int = 3) -> DataFrame:
+    """One row per row of ``docs`` (doc_id, text and the named column): its secrets.
 
     ``base`` has every match of the three fixed patterns. ``spans`` adds opaque
     tokens (20 or more characters with small and capital letters and digits,
     outside base matches) that look live. A value looks live if at most
-    ``max_owners`` distinct owners and ``max_repositories`` distinct repositories
-    have it; examples from manuals and templates are copied more widely.
+    ``max_owners`` distinct owners have it, however many documents of theirs
+    repeat it; examples from manuals and templates spread over more owners.
     ``live`` has the values' hashes that look live. Null and empty texts have no spans. A missing
-    owner or repository counts as one of its own.
+    owner counts as one of its own.
     """
-    text = docs.select("doc_id", text_key(docs).alias("text_key"), F.col(owner).cast("string").alias("owner"), F.col(repository).cast("string").alias("repository"), F.coalesce("text", F.lit("")).alias("text"))
-    found = text.select("doc_id", "text_key", "owner", "repository", *[_spans(kind).alias(kind) for kind in KINDS])
+    text = docs.select("doc_id", text_key(docs).alias("text_key"), F.col(owner).cast("string").alias("owner"), F.coalesce("text", F.lit("")).alias("text"))
+    found = text.select("doc_id", "text_key", "owner", *[_spans(kind).alias(kind) for kind in KINDS])
     assigned = F.filter("assign", lambda s: F.length(secret_value(s)) >= MIN_ASSIGNED)
     found = found.withColumn("base", F.array_sort(F.concat(assigned, "access", "hex")))
     mixed = lambda s: s["value"].rlike("[0-9]") & s["value"].rlike("[a-z]") & s["value"].rlike("[A-Z]")
     covered = lambda s: F.exists("base", lambda b: (b["start"] < s["stop"]) & (s["start"] < b["stop"]))
     hashed = lambda s: s.withField("value", F.sha2(secret_value(s), 256))
-    rows = found.select("doc_id", "text_key", "owner", "repository", F.transform("base", hashed).alias("base"),
+    rows = found.select("doc_id", "text_key", "owner", F.transform("base", hashed).alias("base"),
                         F.transform(F.filter("opaque", lambda s: mixed(s) & ~covered(s)), hashed).alias("added"))
     rows = stored(rows.withColumn("row", F.monotonically_increasing_id()), "secrets")
 
-    each = rows.select("row", "owner", "repository", F.explode(F.array_distinct(F.transform(F.concat("base", "added"), lambda s: s["value"]))).alias("value"))
-    places = each.groupBy("value", "owner", "repository").agg(F.lit(1).alias("one"))
-    repositories = places.groupBy("value", "repository").agg(F.lit(1).alias("one")).groupBy("value").agg(F.count("*").alias("repositories"))
-    owners = places.groupBy("value", "owner").agg(F.lit(1).alias("one")).groupBy("value").agg(F.count("*").alias("owners"))
-    live_values = owners.join(repositories, "value").where((F.col("owners") <= max_owners) & (F.col("repositories") <= max_repositories)).select("value")
+    each = rows.select("row", "owner", F.explode(F.array_distinct(F.transform(F.concat("base", "added"), lambda s: s["value"]))).alias("value"))
+    owners = each.groupBy("value", "owner").agg(F.lit(1).alias("one")).groupBy("value").agg(F.count("*").alias("owners"))
+    live_values = owners.where(F.col("owners") <= max_owners).select("value")
     live = each.join(live_values, "value").groupBy("row").agg(F.collect_set("value").alias("live"))
     joined = rows.join(live, "row", "left").withColumn("live", F.coalesce("live", F.array().cast("array<string>")))
     added = F.filter("added", lambda s: F.array_contains("live", s["value"]))

@@ -99,6 +99,17 @@ def test_secrets(odd_docs, no_docs):
     assert secrets.find_secrets(no_docs).count() == 0
 
 
+def test_secret_of_one_owner_is_live_in_any_number_of_documents(spark):
+    # Both tokens are made up for this test.
+    own, example = "Qw7rTy2uIo9pAs4dFg6hJk", "Zx3cVb8nMq1wEr5tYu0iOp"
+    docs = spark.range(50).selectExpr("id as doc_id", f"concat('uses {own} and ', if(id < 10, '{example}', 'none')) as text", "if(id < 10, id, 0) % 3 as source")
+    found = secrets.find_secrets(docs)
+    assert found.where("size(spans) = 0").count() == 0
+    assert secrets.redact_secrets(docs, found).where(F.col("text").contains(own)).count() == 0
+    spread = secrets.find_secrets(docs.withColumn("source", F.col("doc_id")))
+    assert spread.where("size(spans) > 0").count() == 0
+
+
 def test_urls(spark):
     rules = [urls.Rule("allow", "org"), urls.Rule("block", "example.org", "/en/1")]
     pages = spark.createDataFrame(

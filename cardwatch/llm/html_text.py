@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
 HIDDEN = frozenset("head script style noscript template svg math iframe object title".split())
-FURNITURE = frozenset("nav footer aside form button select textarea menu dialog".split())
+FURNITURE = frozenset("nav footer aside button select textarea menu dialog".split())
 ARTICLE = frozenset(("article", "main"))
 # Words in class, id or role that name a part of the page other than its article.
 FURNITURE_NAMES = frozenset(
@@ -29,23 +29,23 @@ class _Blocks(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, bool]] = []  # (tag, element number, its text is not content)
+        # (tag, element number, its text is not content, forms and elements with furniture names around its text)
+        self.open: list[tuple[str, int, bool, tuple[int, ...]]] = []
         self.elements = 0
-        self.text: list[str] = []
+        self.text: list[tuple[str, tuple[int, ...]]] = []
         self.tags = 0
-        self.blocks: list[tuple[str, int, bool, tuple[int, ...]]] = []
+        self.blocks: list[tuple[list[tuple[str, tuple[int, ...]]], int, tuple[int, ...]]] = []
         self.articles: set[int] = set()
 
     def _end_block(self) -> None:
-        text = SPACE.sub(" ", "".join(self.text)).strip()
-        if text:
-            held = tuple(n for tag, n, _ in self.open if tag not in INLINE)
-            self.blocks.append((text, self.tags, bool(self.open) and self.open[-1][2], held))
+        if any(text.strip() for text, _ in self.text):
+            if not (self.open and self.open[-1][2]):
+                self.blocks.append((self.text, self.tags, tuple(n for tag, n, *_ in self.open if tag not in INLINE)))
             self.tags = 0
         self.text = []
 
     def _close(self, depth: int) -> None:
-        if any(tag not in INLINE for tag, _, _ in self.open[depth:]):
+        if any(tag not in INLINE for tag, *_ in self.open[depth:]):
             self._end_block()
         del self.open[depth:]
 
@@ -60,7 +60,7 @@ class _Blocks(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
         if tag == "br":
-            self.text.append(" ")
+            self._add(" ")
         if tag in VOID and tag != "hr":
             return
         if tag == "body" and (depth := self._depth("head")) is not None:
@@ -73,16 +73,18 @@ class _Blocks(HTMLParser):
                 self._close(depth)
         if tag in VOID:
             return
-        inherited = bool(self.open) and self.open[-1][2]
-        in_article = any(t in ARTICLE for t, _, _ in self.open)
+        inherited, marks = self.open[-1][2:] if self.open else (False, ())
+        in_article = any(t in ARTICLE for t, *_ in self.open)
         names = {w for key, value in attrs if key in ("class", "id", "role") and value for w in NAME.findall(value.lower())}
         other = tag in HIDDEN or tag in FURNITURE or tag == "header" and not in_article
-        other = other or tag not in ("html", "body", *ARTICLE) and not names.isdisjoint(FURNITURE_NAMES)
+        named = not names.isdisjoint(FURNITURE_NAMES)
         self.elements += 1
-        if other and not inherited and tag in INLINE and "".join(self.text).strip():
-            self.text.append(" ")
-        self.open.append((tag, self.elements, inherited or other))
-        if tag in ARTICLE:
+        if tag == "form" or named and tag not in ("html", "body", *ARTICLE):
+            if tag in INLINE:
+                self._add(" ")
+            marks = (*marks, self.elements)
+        self.open.append((tag, self.elements, inherited or other, marks))
+        if tag in ARTICLE and not named:
             self.articles.add(self.elements)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -96,9 +98,10 @@ class _Blocks(HTMLParser):
     def handle_data(self, data: str) -> None:
         if self.open and self.open[-1][0] in HIDDEN:
             return
-        if self.open and self.open[-1][2] and self.open[-1][0] in INLINE and not (len(self.open) > 1 and self.open[-2][2]):
-            return  # an advert or notice inside a line of text
-        self.text.append(data)
+        self._add(data)
+
+    def _add(self, text: str) -> None:
+        self.text.append((text, self.open[-1][3] if self.open else ()))
 
     def close(self) -> None:
         super().close()
@@ -124,6 +127,33 @@ def split_level(values: np.ndarray) -> float:
     return level
 
 
+def dense(blocks: list[tuple[str, int, tuple[int, ...]]]) -> list[bool]:
+    """Whether each block (text, tags, elements) is in the cluster of higher smoothed text-to-tag ratios."""
+    ratios = smooth(np.array([len(text) / max(tags, 1) for text, tags, _ in blocks], float))
+    return (ratios >= split_level(ratios)).tolist()
+
+
+def wrappers(page: _Blocks) -> set[int]:
+    """Forms and elements with furniture names that hold most of the page's content.
+
+    Content is the text of the article elements, or all dense text where more
+    of that stands in the open than in article elements.
+    """
+    pieces = [("".join(text for text, _ in parts), tags, held) for parts, tags, held in page.blocks]
+    found: dict[str, dict[int, int]] = {"article": {}, "all": {}}
+    total = {"article": 0, "all": 0, "open": 0}
+    for (parts, _, held), high in zip(page.blocks, dense(pieces)):
+        in_article = not page.articles.isdisjoint(held)
+        kinds = ["article"] * in_article + ["all"] * high
+        for text, marks in parts:
+            for kind in kinds if in_article or marks or not high else ("all", "open"):
+                total[kind] += len(text)
+                for element in marks:
+                    found[kind][element] = found[kind].get(element, 0) + len(text)
+    kind = "article" if total["article"] > total["open"] else "all"
+    return {element for element, n in found[kind].items() if 2 * n > total[kind]}
+
+
 def main_text(html: str | None) -> str:
     """The page's article: its blocks in order, joined by an empty line.
 
@@ -131,21 +161,24 @@ def main_text(html: str | None) -> str:
     into two clusters, and the lines of the higher one are the content. The
     smallest element that holds nearly all of their text, or the article
     around it, is the region whose blocks are returned, short ones included.
-    Menus, adverts, forms and the like never count. A page without text gives
-    an empty string.
+    Menus, adverts, forms and the like never count, but a form or a name such
+    as "has-sidebar" around most of the content is only its wrapper. A page
+    without text gives an empty string.
     """
     page = _Blocks()
     page.feed(html or "")
     page.close()
-    blocks = [(text, tags, held) for text, tags, other, held in page.blocks if not other]
+    if not page.blocks:
+        return ""
+    around = wrappers(page) if any(marks for parts, _, _ in page.blocks for _, marks in parts) else set()
+    cleaned = ((SPACE.sub(" ", "".join(text for text, marks in parts if around.issuperset(marks))).strip(), tags, held) for parts, tags, held in page.blocks)
+    blocks = [block for block in cleaned if block[0]]
     if not blocks:
         return ""
-    ratios = smooth(np.array([len(text) / max(tags, 1) for text, tags, _ in blocks], float))
-    level = split_level(ratios)
     weight: dict[int, int] = {}
     total = 0
-    for (text, _, held), ratio in zip(blocks, ratios):
-        if ratio >= level:
+    for (text, _, held), high in zip(blocks, dense(blocks)):
+        if high:
             total += len(text)
             for element in held:
                 weight[element] = weight.get(element, 0) + len(text)

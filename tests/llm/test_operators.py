@@ -141,6 +141,17 @@ def test_main_text():
     assert html_text.main_text(None) == html_text.main_text("") == html_text.main_text("<p> </p>") == ""
 
 
+STORY = [f"Paragraph {k} of the story has quite enough words in it to be read as running text." for k in range(6)]
+
+
+@pytest.mark.parametrize("wrapper", ["<form>{}</form>", '<div class="layout has-sidebar">{}</div>', '<form><div class="share-page">{}</div></form>'])
+@pytest.mark.parametrize("inner", ["<article>{}</article>", "<div>{}</div>"])
+def test_main_text_inside_a_form_or_named_wrapper(wrapper, inner):
+    story = inner.format("".join(f"<p>{p}</p>" for p in STORY))
+    page = wrapper.format(f'<div class="sidebar"><p>Other news of the day</p></div>{story}')
+    assert html_text.main_text(f"<body>{page}</body>") == "\n\n".join(STORY)
+
+
 def test_learned_operators_on_odd_rows(spark, odd_docs, no_docs):
     """Nulls, empty texts and missing training data give defined results."""
     found = odd_docs.select("text", language.language_columns(odd_docs).alias("f")).collect()

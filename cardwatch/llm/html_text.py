@@ -15,6 +15,7 @@ INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd la
 HIDDEN = frozenset("head script style noscript template svg math iframe object title".split())
 FURNITURE = frozenset("nav footer aside button select textarea menu dialog".split())
 ARTICLE = frozenset(("article", "main"))
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Words in class, id or role that name a part of the page other than its article.
 FURNITURE_NAMES = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disclaimer "
@@ -36,6 +37,8 @@ class _Blocks(HTMLParser):
         self.tags = 0
         self.blocks: list[tuple[list[tuple[str, tuple[int, ...]]], int, tuple[int, ...]]] = []
         self.articles: set[int] = set()
+        self.headings: set[int] = set()
+        self.paragraphs: set[int] = set()
 
     def _end_block(self) -> None:
         if any(text.strip() for text, _ in self.text):
@@ -86,6 +89,10 @@ class _Blocks(HTMLParser):
         self.open.append((tag, self.elements, inherited or other, marks))
         if tag in ARTICLE and not named:
             self.articles.add(self.elements)
+        elif tag in HEADINGS:
+            self.headings.add(self.elements)
+        elif tag == "p":
+            self.paragraphs.add(self.elements)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -159,8 +166,9 @@ def main_text(html: str | None) -> str:
 
     Each block is a line with a text-to-tag ratio. The smoothed ratios fall
     into two clusters, and the lines of the higher one are the content. The
-    smallest element that holds nearly all of their text, or the article
-    around it, is the region whose blocks are returned, short ones included.
+    smallest element that holds all of them, or the article around it, is the
+    region whose blocks are returned, short ones included, with the headings
+    and paragraphs right before it and the paragraphs right after it.
     Menus, adverts, forms and the like never count, but a form or a name such
     as "has-sidebar" around most of the content is only its wrapper. A page
     without text gives an empty string.
@@ -175,19 +183,16 @@ def main_text(html: str | None) -> str:
     blocks = [block for block in cleaned if block[0]]
     if not blocks:
         return ""
-    weight: dict[int, int] = {}
-    total = 0
-    for (text, _, held), high in zip(blocks, dense(blocks)):
-        if high:
-            total += len(text)
-            for element in held:
-                weight[element] = weight.get(element, 0) + len(text)
-    articles = {e: n for e, n in weight.items() if e in page.articles}
-    if articles and max(articles.values()) >= 0.5 * total:
-        region = max(articles, key=lambda e: (articles[e], -e))
-    else:
-        region = max((e for e, n in weight.items() if n >= 0.9 * total), default=0)
-    return "\n\n".join(text for text, _, held in blocks if not region or region in held)
+    content = [set(held) for (_, _, held), high in zip(blocks, dense(blocks)) if high]
+    shared = set.intersection(*content)
+    region = max(shared & page.articles or shared, default=0)
+    inside = [k for k, (_, _, held) in enumerate(blocks) if not region or region in held]
+    first, last = inside[0], inside[-1] + 1
+    while first and not (page.headings | page.paragraphs).isdisjoint(blocks[first - 1][2]):
+        first -= 1
+    while last < len(blocks) and not page.paragraphs.isdisjoint(blocks[last][2]):
+        last += 1
+    return "\n\n".join(text for text, _, _ in blocks[first:last])
 
 
 def main_text_of(html: str) -> Column:

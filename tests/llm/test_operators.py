@@ -152,6 +152,16 @@ def test_main_text_inside_a_form_or_named_wrapper(wrapper, inner):
     assert html_text.main_text(f"<body>{page}</body>") == "\n\n".join(STORY)
 
 
+@pytest.mark.parametrize("page", [
+    "<article>{}{}{}{}</article><article>{}{}</article>",
+    "<div><h1>Headline</h1></div><div><p>A short lead.</p></div><div>{}{}{}{}{}{}</div>",
+])
+def test_main_text_keeps_all_parts_of_a_story(page):
+    found = html_text.main_text("<body><nav>Home</nav>" + page.format(*(f"<p>{p}</p>" for p in STORY)) + "<footer>(c)</footer></body>")
+    lead = ["Headline", "A short lead."] if "Headline" in page else []
+    assert found == "\n\n".join(lead + STORY)
+
+
 def test_learned_operators_on_odd_rows(spark, odd_docs, no_docs):
     """Nulls, empty texts and missing training data give defined results."""
     found = odd_docs.select("text", language.language_columns(odd_docs).alias("f")).collect()

@@ -18,14 +18,23 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
+def stored(df: DataFrame, label: str, free_shuffles: bool = False) -> DataFrame:
     """The rows written once to the shared work folder and read back.
 
     What was written survives the loss of any executor, and values that depend
-    on how rows were dealt out (row numbers) no longer change.
+    on how rows were dealt out (row numbers) no longer change. With
+    ``free_shuffles`` Spark drops the shuffle files of this write at its end.
     """
     path = new_work_dir(df.sparkSession, label)
-    df.write.parquet(path)
+    conf, key = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(key, "false")
+    if free_shuffles:
+        conf.set(key, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        if free_shuffles:
+            conf.set(key, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

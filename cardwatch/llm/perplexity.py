@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.llm.frames import count_grams, id_fold, stored
-from cardwatch.llm.grams import BITS, gram_keys
+from cardwatch.llm.frames import id_fold, stored
+from cardwatch.llm.gram_rows import count_gram_rows, score_texts
 from cardwatch.llm.kneser_ney import probabilities
 
-ORDER = 4
+
+def per_unit(values: Iterator[np.ndarray]) -> float:
+    """Perplexity from the log-probabilities of a text's units."""
+    sums = [(part.sum(dtype=float), len(part)) for part in values]
+    return float(np.exp(-sum(s for s, _ in sums) / sum(n for _, n in sums)))
 
 
 def score_perplexity(docs: DataFrame, trusted: DataFrame) -> DataFrame:
@@ -21,16 +26,12 @@ def score_perplexity(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     that are null or empty have no perplexity. With no trusted text all
     symbols are equally likely.
     """
-    counts = count_grams(trusted.select("text", F.lit("trusted").alias("label")), "label", ORDER)
-    likely = probabilities(counts.pop("trusted", np.zeros(1 << BITS * ORDER, np.float32)))
-    model = docs.sparkSession.sparkContext.broadcast(np.log(likely, out=likely))
-
-    @F.pandas_udf("double")
-    def perplexity(texts: pd.Series) -> pd.Series:
-        table = model.value
-        return texts.map(lambda t: float(np.exp(-sum(table[k].sum(dtype=float) for k in gram_keys(t, ORDER)) / len(t))) if t else None)
+    def surprise(asked: DataFrame) -> DataFrame:
+        counts = count_gram_rows(trusted.select(F.lit("trusted").alias("label"), "text")).select("gram", "n")
+        rows = counts.union(asked.select("gram", F.lit(0))).groupBy("gram").agg(F.sum("n").alias("n"))
+        return probabilities(stored(rows, "counts", free_shuffles=True)).select("gram", F.ln("likely").alias("value"))
 
-    return docs.select("doc_id", "lang", perplexity("text").alias("perplexity"))
+    return score_texts(docs.select("doc_id", "lang", "text"), surprise, per_unit).withColumnRenamed("score", "perplexity")
 
 
 def classify_quality(docs: DataFrame, labels: DataFrame, low: float = 0.001, high: float = 0.999, folds: int = 5) -> DataFrame:

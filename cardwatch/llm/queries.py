@@ -78,7 +78,8 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     part = id_fold(F.concat(F.lit("part "), F.col("doc_id").cast("string")), 4)
     labelled = docs.where(~held_out).select("doc_id", "text").join(marks.hint("merge"), "doc_id").select("text", "toxic", part.alias("part"))
     score = toxicity.toxicity_score(labelled)
-    scored = docs.select("doc_id", held_out.alias("held_out"), (F.lit(0.0) if score is None else score).alias("score"))
+    texts = docs.select("doc_id", held_out.alias("held_out"), "text")
+    scored = texts.drop("text").withColumn("score", F.lit(0.0)) if score is None else score(texts)
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
 
 

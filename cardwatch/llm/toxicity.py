@@ -2,25 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.llm.frames import count_grams
-from cardwatch.llm.grams import BITS, gram_keys
+from cardwatch.llm.frames import stored
+from cardwatch.llm.gram_rows import count_gram_rows, score_texts
 from cardwatch.llm.kneser_ney import interpolate, probabilities
 
-ORDER = 4
 WINDOW = 16  # characters: a short phrase
 BIN = 0.02  # width of the steps in which scores are counted for calibration
 
 
-def strongest_window(text: str, ratios: np.ndarray) -> float:
-    """The largest log-likelihood ratio per character over any window of the text (0 if empty)."""
-    best, lead = 0.0 if not text else -np.inf, np.zeros(0)
-    for keys in gram_keys(text or "", ORDER):
-        each = np.concatenate([lead, ratios[keys]])
+def strongest_window(ratios: Iterator[np.ndarray]) -> float:
+    """The largest log-likelihood ratio per character over any window of a text."""
+    best, lead = -np.inf, np.zeros(0)
+    for part in ratios:
+        each = np.concatenate([lead, part])
         sums = np.cumsum(np.concatenate([[0.0], each]))
         width = min(WINDOW, len(each))
         best = max(best, float((sums[width:] - sums[:-width]).max()) / WINDOW)
@@ -42,8 +42,8 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, n: np.ndarray) -> tuple[float, fl
     return float(slope), float(offset)
 
 
-def toxicity_score(labelled: DataFrame) -> Column | None:
-    """An expression over a ``text`` column: the chance, 0 to 1, that it is toxic.
+def toxicity_score(labelled: DataFrame) -> Callable[[DataFrame], DataFrame] | None:
+    """A function that gives ``docs`` (doc_id, text and others) a ``score`` for the text: the chance, 0 to 1, that it is toxic.
 
     ``labelled`` (text, toxic, part) trains it. Rows with part 0 calibrate the
     score; all others count towards the two models. Each class model smooths
@@ -52,23 +52,29 @@ def toxicity_score(labelled: DataFrame) -> Column | None:
     Null and empty texts score as text without evidence. Without rows of
     both classes there is nothing to learn and the result is None.
     """
-    spark = labelled.sparkSession
-    counts = count_grams(labelled.where("part <> 0"), "toxic", ORDER)
-    if not {"0", "1"} <= counts.keys():
+    each = count_gram_rows(labelled.where("part <> 0").select(F.col("toxic").alias("label"), "text"))
+    of = lambda label: F.sum(F.when(F.col("label") == label, F.col("n")).otherwise(0))
+    counts = stored(each.groupBy("gram").agg(of("1").alias("toxic"), of("0").alias("ordinary")), "counts", free_shuffles=True)
+    if not all(counts.agg(F.sum("toxic"), F.sum("ordinary")).first()):
         return None
-    shared = probabilities(counts["0"] + counts["1"])
-    ratios = interpolate(counts.pop("1"), shared)
-    ratios /= interpolate(counts.pop("0"), shared)
-    model = spark.sparkContext.broadcast(np.log(ratios, out=ratios))
 
-    @F.pandas_udf("double")
-    def evidence(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: strongest_window(t, model.value)).astype(float)
+    def ratios(asked: DataFrame) -> DataFrame:
+        rows = counts.union(asked.select("gram", F.lit(0), F.lit(0))).groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
+        rows = stored(rows, "counts")
+        shared = probabilities(rows.select("gram", (F.col("toxic") + F.col("ordinary")).alias("n")))
+        both = stored(rows.join(shared, "gram"), "shared")
+        return both.select("gram", F.ln(interpolate(both, "toxic", "likely") / interpolate(both, "ordinary", "likely")).alias("value"))
+
+    def score(docs: DataFrame) -> DataFrame:
+        known = labelled.where("part = 0").select("text", F.col("toxic").alias("_toxic"))
+        texts = docs.withColumn("_asked", F.lit(True)).unionByName(known, allowMissingColumns=True)
+        found = stored(score_texts(texts, ratios, strongest_window).fillna(0.0, ["score"]), "evidence")
+        steps = F.round(F.col("score") / BIN).alias("step")
+        rows = found.where("_asked is null").select("_toxic", steps).groupBy("_toxic", "step").count().toPandas()
+        if rows["_toxic"].nunique() == 2:
+            slope, offset = fit_logistic(rows["step"].to_numpy() * BIN, rows["_toxic"].to_numpy(), rows["count"].to_numpy())
+        else:
+            slope, offset = 8.0, -5.0
+        return found.where("_asked").drop("_asked", "_toxic").withColumn("score", 1 / (1 + F.exp(-(F.col("score") * slope + offset))))
 
-    steps = F.round(evidence("text") / BIN).alias("step")
-    rows = labelled.where("part = 0").select("toxic", steps).groupBy("toxic", "step").count().toPandas()
-    if rows["toxic"].nunique() == 2:
-        slope, offset = fit_logistic(rows["step"].to_numpy() * BIN, rows["toxic"].to_numpy(), rows["count"].to_numpy())
-    else:
-        slope, offset = 8.0, -5.0
-    return 1 / (1 + F.exp(-(evidence("text") * slope + offset)))
+    return score

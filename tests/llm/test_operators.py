@@ -173,6 +173,15 @@ def test_learned_operators_on_odd_rows(spark, odd_docs, no_docs):
     assert toxicity.toxicity_score(odd_docs.selectExpr("text", "0 as toxic", "1 as part")) is None
 
 
+def test_letters_of_any_script_are_told_apart(spark):
+    """Each letter of the odd text is 24 code points after one of the trusted text."""
+    trusted = "知识就是力量 мир труд " * 20
+    odd = "".join(chr(ord(c) + 24) if c != " " else c for c in trusted)
+    docs = spark.createDataFrame([(1, "zh", trusted), (2, "zh", odd)], "doc_id long, lang string, text string")
+    found = {r.doc_id: r.perplexity for r in perplexity.score_perplexity(docs, docs.where("doc_id = 1")).collect()}
+    assert found[2] > 100 * found[1]
+
+
 def test_held_out_accuracy(spark, small_dir):
     from cardwatch.llm import queries
     docs = spark.read.parquet(f"{small_dir}/../sf0.01/documents.parquet")

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwatch.llm import decontaminate, html_text, language, packing, perplexity, quality_rules, secrets, simhash, toxicity, urls
+from cardwatch.llm import (
+    decontaminate, html_text, language, packing, perplexity, quality_rules, secrets, simhash, token_alignment, token_counts, toxicity, urls)
 from cardwatch.llm.frames import id_fold, short_batches, table
 
 URL_RULES = [
@@ -17,6 +18,7 @@ URL_RULES = [
 # Parts of host names by which a host enters the block list.
 UNWANTED_SITES = r"(^|[.-])(ads|adult|bets|casino|pills|spam)([.-]|$)"
 TOXIC_FROM = 0.7
+CONTEXT_TOKENS = 4096  # tokens that a model reads at once
 
 
 def judge_page_urls(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -27,9 +29,9 @@ def judge_page_urls(spark: SparkSession, sf_dir: str) -> DataFrame:
     return urls.judge_urls(pages, URL_RULES, blocked)
 
 
-def vocabulary_path() -> str:
-    """The vocabulary that training uses, in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def vocabulary_path(name: str = "word_bpe_49k.json") -> str:
+    """A vocabulary file in the folder that TOKENIZER_DIR names; by default the one that training uses."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def pack_training_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -100,3 +102,17 @@ def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.select(
         "doc_id", *[count(kind) for kind in secrets.BASE_KINDS], F.sha2(written("base"), 256).alias("base_sha256"),
         written("spans").alias("spans"), F.size("live").alias("n_live"))
+
+
+def document_token_alignment(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece vocabulary line up in every document."""
+    return token_alignment.align_tokens(
+        table(spark, sf_dir, "documents"), vocabulary_path("byte_bpe_50k.json"), vocabulary_path("piece_bpe_32k.model"))
+
+
+def document_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The tokens of every document, and whether they exceed what a model reads at once."""
+    text = F.coalesce("text", F.lit(""))
+    found = table(spark, sf_dir, "documents").select(
+        "doc_id", F.octet_length(text).cast("long").alias("n_bytes"), token_counts.token_count(text, vocabulary_path("piece_bpe_32k.model")).alias("n_tokens"))
+    return found.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)

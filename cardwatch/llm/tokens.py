@@ -16,7 +16,7 @@ PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p
 WORD_END = "</w>"
 
 
-def _byte_symbols() -> dict[str, int]:
+def byte_symbols() -> dict[str, int]:
     """Byte-level BPE writes printable bytes as themselves and the others as characters from 256 on."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in plain]
@@ -40,7 +40,7 @@ class WordTokenizer:
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         self.special = [t["content"] for t in spec["added_tokens"]]
-        symbols, ranks = _byte_symbols(), {}
+        symbols, ranks = byte_symbols(), {}
         for token, number in spec["model"]["vocab"].items():
             if token not in self.special:
                 ranks[bytes(symbols[c] for c in token.removesuffix(WORD_END)) + b" " * token.endswith(WORD_END)] = number

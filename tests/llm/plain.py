@@ -3,6 +3,7 @@
 import hashlib
 import re
 from collections import Counter
+from itertools import accumulate
 from zlib import crc32
 
 from xxhash import xxh64_intdigest
@@ -69,3 +70,41 @@ def sha256(text):
 
 def piece_checksum(ids):
     return crc32(b"".join(i.to_bytes(4, "little") for i in ids))
+
+
+def runs(words):
+    """(start, length, period) of every run, from all lags of all positions."""
+    found = {}
+    for lag in range(1, len(words) // 2 + 1):
+        start = 0
+        while start + lag < len(words):
+            end = start
+            while end + lag < len(words) and words[end] == words[end + lag]:
+                end += 1
+            if end + lag - start >= max(12, 2 * lag):
+                found.setdefault((start, end + lag - start), lag)
+            start = max(end, start + 1)
+    return sorted((start, length, lag) for (start, length), lag in found.items())
+
+
+def collapse(words, found):
+    """The words that no run holds after its first period."""
+    return " ".join(w for k, w in enumerate(words) if not any(s + q <= k < s + n for s, n, q in found))
+
+
+def alignments(texts, tokens_a, tokens_b):
+    """Per text its totals, frequent links, sum of link counts and groups as text; the tokens come as (id, bytes)."""
+    spelled = lambda text, tokens: text and b"".join(t for _, t in tokens) == (" " + text).encode()
+    spans = lambda tokens: [(k, at - len(t), at) for (k, t), at in zip(tokens, accumulate(len(t) for _, t in tokens))]
+    links, groups, sides = [], [], []
+    for text in texts:
+        a, b = tokens_a(text or ""), tokens_b(text or "")
+        a, b = (spans(a), spans(b)) if spelled(text, a) and spelled(text, b) else ([], [])
+        links.append([(x, y) for x, s, e in a for y, t, f in b if s < f and t < e])
+        cuts = sorted({e for _, _, e in a} & {e for _, _, e in b})
+        inside = lambda tokens, low, high: ",".join(str(k) for k, s, e in tokens if low <= s and e <= high)
+        groups.append([f"{inside(a, low, high)}|{inside(b, low, high)}" for low, high in zip([0, *cuts], cuts)])
+        sides.append((len(a), len(b)))
+    met = Counter(pair for each in links for pair in each)
+    top = {b: max(n for (_, y), n in met.items() if y == b) for _, b in met}
+    return [(*side, len(g), len(each), sum(met[p] == top[p[1]] for p in each), sum(met[p] for p in each), ";".join(g)) for side, g, each in zip(sides, groups, links)]

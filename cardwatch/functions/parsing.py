@@ -19,6 +19,7 @@ _WHITE_SPACE = ("\t\n\u000b\f\r \u0085\u00a0\u1680"
                 + "".join(chr(c) for c in range(0x2000, 0x200B))
                 + "\u2028\u2029\u202f\u205f\u3000")
 _NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
+_ZERO = r"^[+-]?(0+\.?0*|\.0+)([eE][+-]?\d+)?\z"
 _ISO_SPACE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 _ISO_T = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\z"
 _DOTTED = r"^(\d{2})\.(\d{2})\.(\d{4}) (\d{2}:\d{2}:\d{2})\z"
@@ -59,7 +60,8 @@ def amount_is_number(c) -> Column:
 def parse_amount(c) -> Column:
     """Two-place decimal amount, rounded half away from zero; NULL if unreadable or too large."""
     d = _dotted_amount(c)
-    return F.when(d.rlike(_NUMBER), d.try_cast("decimal(18,2)"))
+    # A zero stays zero with any exponent, which the cast would refuse as too large.
+    return F.when(d.rlike(_ZERO), F.lit(0).cast("decimal(18,2)")).when(d.rlike(_NUMBER), d.try_cast("decimal(18,2)"))
 
 
 def parse_timestamp(c) -> Column:

@@ -167,6 +167,13 @@ def daily_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return J.report_rows(wh)
 
 
+def rebuild_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report after a warehouse with earlier reports and a ledger was emptied and loaded again."""
+    inputs, wh = _fresh(spark, data_dir, "rebuild", seed_ledger=True)
+    wh.overwrite_partitions(inputs.past_reports().withColumn("event_day", F.to_date("event_dt")), "report")
+    return J.report_rows(J.rebuild(wh, inputs, RUN_TIME, REPORT_TIME))
+
+
 def _after_pending_load(spark: SparkSession, data_dir: str, label: str):
     inputs, wh = _fresh(spark, data_dir, label, seed_ledger=True)
     J.seed_last_dates(wh)

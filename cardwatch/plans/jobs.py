@@ -22,7 +22,7 @@ from cardwatch.operators import rules as R
 from cardwatch.operators.sizing import file_catalog
 from cardwatch.plans.frames import date_frame
 from cardwatch.plans.model import (blacklist_fact, dimension_accounts, dimension_cards,
-                                   dimension_clients, transaction_fact)
+                                   dimension_clients, first_transactions)
 from cardwatch.plans.warehouse import Warehouse
 from cardwatch.session import checkpoint_root
 from cardwatch.sources import feeds
@@ -65,7 +65,7 @@ def new_warehouse(inputs: Inputs, root: str, ledger: DataFrame | None = None,
     return wh
 
 
-def record_files(wh: Warehouse, files: DataFrame, feed: str, now: dt.datetime, status: str = "DONE") -> None:
+def record_files(wh: Warehouse, files: DataFrame, feed: str, now: dt.datetime, status: str = S.LOADED) -> None:
     """Add one ledger row per (feed, file) not yet recorded."""
     rows = files.select(F.lit(feed).alias("source_name"), "file_dt", F.col("file_name").alias("filename"),
                         ntz_literal(now).alias("processed_at"), F.lit(status).alias("status"))
@@ -143,7 +143,7 @@ def load_terminal_files(wh: Warehouse, inputs: Inputs, files: DataFrame, now: dt
     refused = wh.spark.createDataFrame(late, files.schema)
     record_files(wh, files.join(file_catalog(refused.select("file_name")), "file_name", "left_anti"),
                  S.FEED_TERMINALS, now)
-    record_files(wh, refused, S.FEED_TERMINALS, now, status="REFUSED")
+    record_files(wh, refused, S.FEED_TERMINALS, now, status=S.REFUSED_LATE)
     staged.unpersist()
 
 
@@ -169,10 +169,16 @@ def stage_transactions(wh: Warehouse, conformed: DataFrame, files: DataFrame) ->
 
 
 def append_new_transactions(wh: Warehouse, conformed: DataFrame) -> None:
-    """Append the first occurrence of each trans_id that the fact does not hold yet."""
+    """Append the first occurrence of each trans_id that the fact does not hold yet.
+
+    ``newest_file_dt`` tells how far the feed had come when a row was loaded:
+    the latest date among its own file and all files recorded before.
+    """
     known = wh.read("fact_transactions").select("trans_id")
-    fresh = transaction_fact(C.loadable(conformed)).join(known, "trans_id", "left_anti")
-    wh.append(fresh.withColumn("trans_day", F.to_date("trans_date")), "fact_transactions")
+    recorded = wh.read("load_ledger").where(F.col("source_name") == S.FEED_TRANSACTIONS)
+    newest = F.greatest("first_file_dt", F.lit(recorded.agg(F.max("file_dt")).first()[0]).cast("date"))
+    fresh = first_transactions(C.loadable(conformed)).join(known, "trans_id", "left_anti")
+    wh.append(fresh.withColumns({"newest_file_dt": newest, "trans_day": F.to_date("trans_date")}), "fact_transactions")
 
 
 def stage_transaction_files(wh: Warehouse, inputs: Inputs, files: DataFrame) -> DataFrame:
@@ -255,11 +261,16 @@ def load_pending(wh: Warehouse, inputs: Inputs, catalog: FeedCatalog, now: dt.da
     if only is not None:
         pending = pending.join(file_catalog(only.select("file_name").distinct()), "file_name", "left_semi")
     ordered = fixed(feeds.load_order(pending))
+    if ordered.isEmpty():
+        return []
     chosen = {feed: fixed(catalog.loadable(feed).join(file_catalog(ordered.select("file_name")), "file_name", "left_semi"))
               for feed in (S.FEED_TERMINALS, S.FEED_BLACKLIST, S.FEED_TRANSACTIONS)}
-    load_terminal_files(wh, inputs, chosen[S.FEED_TERMINALS], now, snapshot_order)
-    load_blacklist_files(wh, inputs, chosen[S.FEED_BLACKLIST], now)
-    load_transaction_files(wh, inputs, chosen[S.FEED_TRANSACTIONS], now)
+    if not chosen[S.FEED_TERMINALS].isEmpty():
+        load_terminal_files(wh, inputs, chosen[S.FEED_TERMINALS], now, snapshot_order)
+    if not chosen[S.FEED_BLACKLIST].isEmpty():
+        load_blacklist_files(wh, inputs, chosen[S.FEED_BLACKLIST], now)
+    if not chosen[S.FEED_TRANSACTIONS].isEmpty():
+        load_transaction_files(wh, inputs, chosen[S.FEED_TRANSACTIONS], now)
     names = [files.select("file_name") for files in chosen.values()]
     update_last_dates(wh, ordered.join(file_catalog(names[0].union(names[1]).union(names[2])), "file_name", "left_semi"))
     return file_days(chosen[S.FEED_TRANSACTIONS])
@@ -289,3 +300,17 @@ def daily_run(wh: Warehouse, inputs: Inputs, now: dt.datetime, report_dt: dt.dat
         process_inbox(wh, inputs, now, report_dt)
     if "backfill" in stages:
         backfill_reports(wh, report_dt)
+
+
+def rebuild(wh: Warehouse, inputs: Inputs, now: dt.datetime, report_dt: dt.datetime) -> Warehouse:
+    """Empty the warehouse and load all delivered files again; returns the rebuilt warehouse.
+
+    The daily run fills a new generation of empty tables, ledger and report
+    included, which then replaces the old one in a single step. Should the
+    run stop before that, the old warehouse stays current and unchanged, and
+    the next rebuild starts anew. Delivered files are only read.
+    """
+    fresh = wh.next_generation()
+    daily_run(fresh, inputs, now, report_dt, stages=("dimensions", "inbox", "backfill"))
+    fresh.publish()
+    return fresh

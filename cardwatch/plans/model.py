@@ -41,9 +41,14 @@ def dimension_clients(extracts: DataFrame, current: DataFrame | None = None) ->
     return M.scd1_merge(current, extracts, S.CLIENT_KEY, S.CLIENT_TRACKED)
 
 
+def first_transactions(loadable_rows: DataFrame) -> DataFrame:
+    """One row per trans_id from its first loadable occurrence in load order, with the place of that (first_file_dt, ...)."""
+    return M.first_occurrence(loadable_rows, "trans_id", LOAD_ORDER, FACT_COLUMNS[1:])
+
+
 def transaction_fact(loadable_rows: DataFrame) -> DataFrame:
-    """One row per trans_id from its first loadable occurrence in load order."""
-    return M.first_occurrence(loadable_rows, "trans_id", LOAD_ORDER, FACT_COLUMNS[1:]).select(*FACT_COLUMNS)
+    """The columns of the transaction fact, one row per trans_id."""
+    return first_transactions(loadable_rows).select(*FACT_COLUMNS)
 
 
 def blacklist_fact(conformed: DataFrame) -> DataFrame:

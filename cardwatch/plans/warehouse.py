@@ -13,9 +13,16 @@ Layout (all paths below ``root``):
   current.
 * ``load_ledger``: append-only record of loaded files, written after the
   merge of those files.
+* ``inbox_queue``, ``inbox_triggers``: files that wait for the streaming
+  inbox, and what it has done with each arrival day.
 * ``report``: fraud report partitioned by ``event_day``; a day is replaced
   whole, and a day whose rules no longer fire is overwritten with no rows.
 
+A warehouse can be rebuilt from nothing while it is in use. The new tables are
+a *generation* of their own, in a folder ``generation=<n>`` below ``root``, and
+become current all at once when their number is published. Earlier generations
+stay as they are, for readers that still use them and for going back.
+
 Tables are also registered in the session catalog (database per warehouse)
 with the view ``v_term_current`` over the current terminal versions.
 """
@@ -47,7 +54,7 @@ TABLES = {
     "stg_blacklist": Table(S.STG_BLACKLIST, ("file_dt",), "staging"),
     "quarantine_transactions": Table(S.QUARANTINE_TRANSACTIONS, ("file_dt",), "staging"),
     "quarantine_blacklist": Table(S.QUARANTINE_BLACKLIST, ("file_dt",), "staging"),
-    "fact_transactions": Table(S.FACT_TRANSACTIONS + ", trans_day date", ("trans_day",), "append"),
+    "fact_transactions": Table(S.FACT_TRANSACTIONS + ", newest_file_dt date, trans_day date", ("trans_day",), "append"),
     "fact_blacklist": Table(S.FACT_BLACKLIST),
     "dim_cards": Table(S.DIM_CARDS, kind="snapshot"),
     "dim_accounts": Table(S.DIM_ACCOUNTS, kind="snapshot"),
@@ -56,16 +63,19 @@ TABLES = {
     "terminal_history_applied": Table("file_name string, file_dt date, history_version int", kind="snapshot"),
     "last_dates": Table(S.LAST_DATES, kind="snapshot"),
     "load_ledger": Table(S.LOAD_LEDGER),
+    "inbox_queue": Table("file_name string, trigger_day date, batch bigint", ("batch",)),
+    "inbox_triggers": Table("trigger_day date, report_day date, done boolean"),
     "report": Table(S.REPORT + ", event_day date", ("event_day",), "report"),
 }
 
 
 class Warehouse:
-    """Reads and writes the warehouse tables under ``root``."""
+    """Reads and writes the warehouse tables under ``root``: those of the published generation, unless one is named."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, generation: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.generation = max(self._numbers("published"), default=0) if generation is None else generation
         self.database = "cardwatch_" + hashlib.sha1(self.root.encode()).hexdigest()[:12]
         self._registered = False
 
@@ -79,6 +89,24 @@ class Warehouse:
         fs, p = self._path(path)
         return fs.exists(p)
 
+    def _numbers(self, key: str) -> list[int]:
+        """The numbers n of the folders ``<key>=<n>`` below the root."""
+        fs, p = self._path(self.root)
+        names = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+        return [int(n.removeprefix(f"{key}=")) for n in names if n.startswith(f"{key}=")]
+
+    def next_generation(self) -> Warehouse:
+        """Empty tables beside the current ones. Nobody reads them until they are published."""
+        fresh = Warehouse(self.spark, self.root, max([self.generation, *self._numbers("generation")]) + 1)
+        fresh.create(register=False)
+        return fresh
+
+    def publish(self) -> None:
+        """Make this generation the current one, for all tables in one step."""
+        fs, p = self._path(f"{self.root}/published={self.generation:06d}")
+        fs.mkdirs(p)
+        self.register()
+
     def _versions(self, name: str) -> list[int]:
         fs, p = self._path(self.path(name))
         if not fs.exists(p):
@@ -97,7 +125,7 @@ class Warehouse:
         fs.create(self._path(f"{folder}/_SUCCESS")[1], True).close()
 
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+        return f"{self.root}/generation={self.generation:06d}/{name}" if self.generation else f"{self.root}/{name}"
 
     # -- creation ----------------------------------------------------------------
     def create(self, register: bool = True) -> DataFrame:
@@ -127,7 +155,7 @@ class Warehouse:
             part = f" PARTITIONED BY ({', '.join(t.partition)})" if t.partition else ""
             self.spark.sql(f"CREATE TABLE IF NOT EXISTS {db}.{name} ({t.schema}) USING parquet{part} "
                            f"LOCATION '{self.table_location(name)}'")
-            if t.kind == "snapshot":
+            if t.kind == "snapshot" or self.generation:
                 self.spark.sql(f"ALTER TABLE {db}.{name} SET LOCATION '{self.table_location(name)}'")
         self._registered = True
         self.spark.sql(

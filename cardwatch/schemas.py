@@ -26,14 +26,18 @@ REJECT_WORDS = ("DECLINED", "DENIED", "FAILED")
 SUCCESS = "SUCCESS"
 REJECT = "REJECT"
 
+# Ledger states of a file.
+LOADED = "DONE"
+REFUSED_LATE = "REFUSED: dated before a snapshot already applied"
+
 # Feed names and the whole-name patterns of their files (DDMMYYYY business date).
 FEED_TRANSACTIONS = "transactions"
 FEED_TERMINALS = "terminals"
 FEED_BLACKLIST = "passport_blacklist"
 FEED_PATTERNS = {
-    FEED_TRANSACTIONS: r"^transactions_(\d{8})\.txt$",
-    FEED_TERMINALS: r"^terminals_(\d{8})\.xlsx$",
-    FEED_BLACKLIST: r"^passport_blacklist_(\d{8})\.xlsx$",
+    FEED_TRANSACTIONS: r"^transactions_(\d{8})\.txt\z",
+    FEED_TERMINALS: r"^terminals_(\d{8})\.xlsx\z",
+    FEED_BLACKLIST: r"^passport_blacklist_(\d{8})\.xlsx\z",
 }
 
 # Required header columns per feed, and aliases that count as the canonical

@@ -1,13 +1,17 @@
-"""The whole inbox as a stream: every trigger loads the files that arrived
-since the last one (snapshots and blacklist first, then transactions) and
-reports every loaded day again. Late rows, new blacklist entries and new
-snapshots can change earlier days, so the reports do not depend on how many
-files a trigger takes.
+"""The whole inbox as a stream, one arrival day after another.
+
+Files that arrived on one calendar day are loaded together: snapshots and
+blacklist first, then transactions, then the report of each transaction
+file's date. An arrival day is taken when a file of a later day has come, so
+results do not depend on how many files the engine puts into a batch. Arrivals
+wait in the warehouse's ``inbox_queue``; ``inbox_triggers`` names the report
+days of each arrival day before it is loaded, and says when it is done. A
+stream that stops at any point therefore goes on without losing a report or
+loading a file twice.
 
 The stream source is the arrival log of the inbox: one small file per
 delivered file holding its name, header and arrival time. File contents are
-read from the feed tables by name. Each trigger runs the batch loader's
-repeatable steps, so a replayed trigger changes nothing.
+read from the feed tables by name.
 """
 
 from __future__ import annotations
@@ -15,10 +19,14 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cardwatch import schemas as S
+from cardwatch.operators.sizing import file_catalog
 from cardwatch.plans import jobs as J
 from cardwatch.plans.warehouse import Warehouse
+from cardwatch.sources import feeds
 from cardwatch.sources.inputs import Inputs
 
 ARRIVAL_SCHEMA = "file_name string, header string, received_at timestamp_ntz"
@@ -30,14 +38,73 @@ def arrivals(spark: SparkSession, folder: str, files_per_trigger: int = 32) -> D
             .parquet(folder))
 
 
-def run_inbox(wh: Warehouse, inputs: Inputs, stream: DataFrame, checkpoint: str, now: dt.datetime,
-              report_dt: dt.datetime) -> StreamingQuery:
-    catalog = J.FeedCatalog(inputs)
+class InboxQueue:
+    """Delivered files that wait for their arrival day to be taken."""
+
+    def __init__(self, wh: Warehouse, inputs: Inputs, now: dt.datetime, report_dt: dt.datetime):
+        self.wh, self.inputs, self.now, self.report_dt = wh, inputs, now, report_dt
+        self.catalog = J.FeedCatalog(inputs)
+
+    def taken_days(self) -> list[dt.date]:
+        return sorted(r[0] for r in self.wh.read("inbox_triggers").where("done").select("trigger_day").distinct().collect())
+
+    def add(self, files: DataFrame, batch_id: int, together: bool = False) -> None:
+        """Queue arrivals by their day, or all of them ``together`` under the last day.
+
+        A file whose day has been taken already joins the day after the last one taken.
+        """
+        taken = self.taken_days()
+        day = F.to_date("received_at")
+        if together:
+            day = F.lit(files.agg(F.max(day)).first()[0]).cast("date")
+        if taken:
+            day = F.greatest(day, F.lit(taken[-1] + dt.timedelta(days=1)))
+        rows = files.select("file_name", day.alias("trigger_day"), F.lit(batch_id).cast("bigint").alias("batch"))
+        self.wh.overwrite_partitions(rows, "inbox_queue")
+
+    def planned_reports(self, day: dt.date, files: DataFrame) -> list[dt.date]:
+        """Dates of the day's new transaction files, as written down before any of them was loaded."""
+        planned = self.wh.read("inbox_triggers").where((F.col("trigger_day") == day) & ~F.col("done"))
+        if planned.isEmpty():
+            pending = feeds.pending_files(self.catalog.classified, self.wh.read("load_ledger"))
+            new = self.catalog.loadable(S.FEED_TRANSACTIONS)
+            for some in (pending, files):
+                new = new.join(file_catalog(some.select("file_name")), "file_name", "left_semi")
+            dates = J.file_days(new) or [None]
+            rows = self.wh.spark.createDataFrame([(day, d, False) for d in dates], "trigger_day date, report_day date, done boolean")
+            self.wh.append(rows, "inbox_triggers")
+            return [d for d in dates if d]
+        return sorted(r.report_day for r in planned.where("report_day is not null").collect())
 
+    def take_days(self, all_read: bool = False) -> None:
+        """Load and report every waiting day that is complete, or every one if the whole feed was read."""
+        queue = self.wh.read("inbox_queue")
+        days = sorted(r[0] for r in queue.select("trigger_day").distinct().collect())
+        done = set(self.taken_days())
+        for day in days if all_read else days[:-1]:
+            if day not in done:
+                files = queue.where(F.col("trigger_day") == day).select("file_name")
+                report_days = self.planned_reports(day, files)
+                J.load_pending(self.wh, self.inputs, self.catalog, self.now, only=files)
+                J.build_reports(self.wh, report_days, self.report_dt)
+                self.wh.append(self.wh.spark.sql(f"select date'{day}' trigger_day, cast(null as date) report_day, true done"), "inbox_triggers")
+
+
+def run_inbox(queue: InboxQueue, stream: DataFrame, checkpoint: str, at_once: bool = False) -> StreamingQuery:
+    """Queue the arrivals of ``stream`` and take each arrival day once a later one has begun.
+
+    With ``at_once``, the files of a batch are loaded as soon as they are
+    there, whatever their days; results then depend on the batches.
+    """
     def on_trigger(batch: DataFrame, batch_id: int) -> None:
-        J.load_pending(wh, inputs, catalog, now, only=batch.select("file_name"),
-                       snapshot_order=("received_at", "file_dt", "file_name"))
-        J.build_reports(wh, J.staged_days(wh), report_dt)
+        queue.add(batch, batch_id, together=at_once)
+        queue.take_days(all_read=at_once)
 
     return (stream.writeStream.foreachBatch(on_trigger).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
+
+
+def trigger_reports(wh: Warehouse) -> DataFrame:
+    """The report rows, each with the arrival day whose files led to it (trigger_day)."""
+    written = wh.read("inbox_triggers").where("report_day is not null").select("trigger_day", F.col("report_day").alias("event_day")).distinct()
+    return wh.read("report").join(F.broadcast(written), "event_day").select("trigger_day", *S.REPORT_COLUMNS)

@@ -59,7 +59,7 @@ def test_stopped_and_late_snapshots(spark, small_dir, monkeypatch):
     J.load_terminal_files(whole, inputs, frame(rows[:3] + rows[4:8]), NOW)
     assert spark_bag(wh.read("terminal_history")) == spark_bag(whole.read("terminal_history"))
     assert wh.read("terminal_history").where("effective_to < effective_from").count() == 0
-    assert [r.filename for r in wh.read("load_ledger").where("status = 'REFUSED'").collect()] == [rows[3].file_name]
+    assert [r.filename for r in wh.read("load_ledger").where("status like 'REFUSED%'").collect()] == [rows[3].file_name]
 
 
 FACT = "trans_id string, trans_date timestamp_ntz, card_num string, oper_type string, amt decimal(18,2), oper_result string, terminal string"

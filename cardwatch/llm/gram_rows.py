@@ -13,9 +13,10 @@ from functools import cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import BinaryType, DoubleType, StructField, StructType
 
 from cardwatch.llm.frames import short_batches, stored
 from cardwatch.llm.grams import SLICE
@@ -71,34 +72,49 @@ def count_gram_rows(texts: DataFrame) -> DataFrame:
     return rows.groupBy("label", "gram").agg(F.sum("n").alias("n"))
 
 
+@F.arrow_udf(BinaryType())
+def packed(texts: pa.Array) -> pa.Array:
+    """Texts as they are shuffled: compressed one by one, to two thirds of what Spark makes of them."""
+    pack = zstandard.ZstdCompressor(3).compress
+    return pa.array([pack((t or "").encode()) for t in texts.to_pylist()], pa.binary())
+
+
+def unpacked(texts: pa.Table) -> Iterator[str]:
+    """The texts of a batch, one at a time."""
+    unpack = zstandard.ZstdDecompressor().decompress
+    return (unpack(t.as_py()).decode() for t in texts["_text"])
+
+
 def score_texts(docs: DataFrame, values: Callable[[DataFrame], DataFrame], score: Callable[[Iterator[np.ndarray]], float]) -> DataFrame:
     """``docs`` (doc_id, text and others) with ``score`` of each text's n-gram values instead of the text.
 
     ``values`` gets all n-grams of the texts (gram) and returns (gram, value).
     Texts are dealt into batches. Each batch asks once for every n-gram it has,
     and the answers are joined to it, so no task holds the whole table. Null and
-    empty texts have no score.
+    empty texts have no score. A column ``score`` that ``docs`` has is replaced.
     """
+    docs = docs.drop("score")
     size = docs.agg(F.sum(F.length("text"))).first()[0] or 0
-    placed = docs.withColumn("batch", F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // BATCH + 1)))
+    batch = F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // BATCH + 1))
+    placed = docs.withColumns({"_batch": batch, "_text": packed("text")}).drop("text")
 
     def ask(texts: pa.Table) -> pa.Table:
         found, waiting = np.zeros(0, np.int64), []
-        for text in texts["text"].to_pylist():
-            waiting.extend(text_grams(text or ""))
+        for text in unpacked(texts):
+            waiting.extend(text_grams(text))
             if sum(map(len, waiting)) >= SLICE:
                 found, waiting = np.unique(np.concatenate([found, *waiting])), []
         found = np.unique(np.concatenate([found, *waiting]))
-        return pa.table({"batch": pa.array(np.full(len(found), texts["batch"][0].as_py())), "gram": pa.array(found)})
+        return pa.table({"batch": pa.array(np.full(len(found), texts["_batch"][0].as_py())), "gram": pa.array(found)})
 
     def answer(texts: pa.Table, answers: pa.Table) -> pa.Table:
         grams, known = answers["gram"].to_numpy(), answers["value"].to_numpy()
         order = np.argsort(grams)
         grams, known = grams[order], known[order]
-        scores = [score(known[np.searchsorted(grams, g)] for g in text_grams(t)) if t else None for t in texts["text"].to_pylist()]
-        return texts.drop_columns(["batch", "text"]).append_column("score", pa.array(scores, pa.float64()))
+        scores = [score(known[np.searchsorted(grams, g)] for g in text_grams(t)) if t else None for t in unpacked(texts)]
+        return texts.drop_columns(["_batch", "_text"]).append_column("score", pa.array(scores, pa.float64()))
 
-    asked = stored(placed.groupBy("batch").applyInArrow(ask, "batch long, gram long"), "asked", free_shuffles=True)
+    asked = stored(placed.select("_batch", "_text").groupBy("_batch").applyInArrow(ask, "batch long, gram long"), "asked", free_shuffles=True)
     answers = asked.join(values(asked.select("gram").distinct()), "gram").select("batch", "gram", F.col("value").cast("float"))
     result = StructType([f for f in docs.schema if f.name != "text"] + [StructField("score", DoubleType())])
-    return placed.groupBy("batch").cogroup(answers.groupBy("batch")).applyInArrow(answer, result)
+    return placed.groupBy("_batch").cogroup(answers.groupBy("batch")).applyInArrow(answer, result)

@@ -28,18 +28,17 @@ def strongest_window(ratios: Iterator[np.ndarray]) -> float:
     return best
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, n: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of a logistic curve through counted points; both classes weigh the same."""
+def fit_logistic(x: np.ndarray, y: np.ndarray, n: np.ndarray) -> list[float]:
+    """Slope of each column of ``x`` and offset of a logistic curve through counted points; both classes weigh the same."""
     weight = n / np.where(y == 1, n[y == 1].sum(), n[y == 0].sum())
-    slope, offset = 1.0, 0.0
+    x = np.column_stack([x, np.ones(len(x))])
+    curve, penalty = np.zeros(x.shape[1]), np.append(np.full(x.shape[1] - 1, 1e-4), 1e-9)
     for _ in range(50):  # Newton's method; the small penalty keeps separable classes finite
-        p = 1 / (1 + np.exp(-(slope * x + offset)))
-        pull = np.array([(weight * (p - y) * x).sum() + 1e-4 * slope, (weight * (p - y)).sum()])
-        v = weight * p * (1 - p)
-        bend = np.array([[(v * x * x).sum() + 1e-4, (v * x).sum()], [(v * x).sum(), v.sum() + 1e-9]])
-        step = np.clip(np.linalg.solve(bend, pull), -5, 5)
-        slope, offset = slope - step[0], offset - step[1]
-    return float(slope), float(offset)
+        p = 1 / (1 + np.exp(-np.clip(x @ curve, -50, 50)))
+        pull = x.T @ (weight * (p - y)) + penalty * curve
+        bend = (x * (weight * p * (1 - p))[:, None]).T @ x + np.diag(penalty)
+        curve -= np.clip(np.linalg.solve(bend, pull), -5, 5)
+    return curve.tolist()
 
 
 def toxicity_score(labelled: DataFrame) -> Callable[[DataFrame], DataFrame] | None:
@@ -49,8 +48,12 @@ def toxicity_score(labelled: DataFrame) -> Callable[[DataFrame], DataFrame] | No
     score; all others count towards the two models. Each class model smooths
     its own n-gram counts with the Kneser-Ney estimate of both classes
     together, so an expression too rare to tell counts for neither side.
+    The evidence is the largest likelihood ratio per character of any phrase.
+    The longer a text, the larger that gets by chance, so the calibration
+    also weighs what is to be expected from so many phrases.
     Null and empty texts score as text without evidence. Without rows of
-    both classes there is nothing to learn and the result is None.
+    both classes there is nothing to learn and the result is None. Where the
+    rows with part 0 are of one class, a fixed curve turns evidence into a score.
     """
     each = count_gram_rows(labelled.where("part <> 0").select(F.col("toxic").alias("label"), "text"))
     of = lambda label: F.sum(F.when(F.col("label") == label, F.col("n")).otherwise(0))
@@ -67,14 +70,18 @@ def toxicity_score(labelled: DataFrame) -> Callable[[DataFrame], DataFrame] | No
 
     def score(docs: DataFrame) -> DataFrame:
         known = labelled.where("part = 0").select("text", F.col("toxic").alias("_toxic"))
-        texts = docs.withColumn("_asked", F.lit(True)).unionByName(known, allowMissingColumns=True)
+        texts = docs.drop("score").withColumn("_asked", F.lit(True)).unionByName(known, allowMissingColumns=True)
+        texts = texts.withColumn("_chance", F.sqrt(2 * F.ln(F.greatest(F.coalesce(F.length("text"), F.lit(0)) / WINDOW, F.lit(1.0)))))
         found = stored(score_texts(texts, ratios, strongest_window).fillna(0.0, ["score"]), "evidence")
         steps = F.round(F.col("score") / BIN).alias("step")
-        rows = found.where("_asked is null").select("_toxic", steps).groupBy("_toxic", "step").count().toPandas()
+        chance = F.round("_chance", 1).alias("chance")
+        rows = found.where("_asked is null").select("_toxic", steps, chance).groupBy("_toxic", "step", "chance").count().toPandas()
         if rows["_toxic"].nunique() == 2:
-            slope, offset = fit_logistic(rows["step"].to_numpy() * BIN, rows["_toxic"].to_numpy(), rows["count"].to_numpy())
+            x = np.column_stack([rows["step"] * BIN, rows["chance"]])
+            slope, by_chance, offset = fit_logistic(x, rows["_toxic"].to_numpy(), rows["count"].to_numpy())
         else:
-            slope, offset = 8.0, -5.0
-        return found.where("_asked").drop("_asked", "_toxic").withColumn("score", 1 / (1 + F.exp(-(F.col("score") * slope + offset))))
+            slope, by_chance, offset = 8.0, 0.0, -5.0
+        evidence = F.col("score") * slope + F.col("_chance") * by_chance + offset
+        return found.where("_asked").withColumn("score", 1 / (1 + F.exp(-evidence))).drop("_asked", "_toxic", "_chance")
 
     return score

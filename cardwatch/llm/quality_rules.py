@@ -23,21 +23,16 @@ def text_counts(docs: DataFrame) -> DataFrame:
     """Counts behind the rules for every row of ``docs`` (doc_id, text, lang).
 
     n_repeat_words counts the words in three-word windows that occur at least
-    twice in the text. Each window becomes one number: its hash above, its
-    position below. Sorting these numbers brings equal windows together
-    within the row, so no text is shuffled. The hash has all the bits that the
-    position leaves free, 55 for a text of 500 words.
+    twice in the text. Each window is its 64-bit hash with its position.
+    Sorting them brings equal windows together within the row, so no text is shuffled.
     """
     words = docs.select("doc_id", "lang", F.coalesce("text", F.lit("")).alias("text")).withColumn(
         "words", F.array_remove(F.split("text", SPACE + "+"), ""))
-    sized = words.withColumn("n_words", F.size("words").cast("long")).withColumn("bits", F.length(F.bin("n_words")))
-    windows = sized.withColumn("windows", F.expr("""
-        if(n_words < 3, cast(array() as array<bigint>), sort_array(transform(sequence(0, cast(n_words as int) - 3),
-           i -> shiftleft(xxhash64(words[i], words[i + 1], words[i + 2]), bits) + i)))"""))
+    windows = words.withColumn("n_words", F.size("words").cast("long")).withColumn("windows", F.expr("""
+        if(n_words < 3, cast(array() as array<struct<hash: bigint, at: int>>), sort_array(transform(sequence(0, cast(n_words as int) - 3),
+           i -> struct(xxhash64(words[i], words[i + 1], words[i + 2]) as hash, i as at))))"""))
     repeated = windows.withColumn("repeated", F.expr("""
-        sort_array(transform(filter(windows, (w, i) -> shiftright(w, bits) = shiftright(get(windows, i - 1), bits)
-                                                    or shiftright(w, bits) = shiftright(get(windows, i + 1), bits)),
-                             w -> w & (shiftleft(1L, bits) - 1)))"""))
+        sort_array(transform(filter(windows, (w, i) -> w.hash = get(windows, i - 1).hash or w.hash = get(windows, i + 1).hash), w -> w.at))"""))
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     counted = repeated.withColumn("lines", lines)
     return counted.select(
@@ -46,7 +41,7 @@ def text_counts(docs: DataFrame) -> DataFrame:
         F.regexp_count("text", F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.expr("""aggregate(repeated, named_struct('n', 0L, 'stop', 0L), (a, at) ->
-            named_struct('n', a.n + at + 3 - greatest(at, a.stop), 'stop', at + 3), a -> a.n)""").alias("n_repeat_words"),
+            named_struct('n', a.n + at + 3 - greatest(at, a.stop), 'stop', at + 3L), a -> a.n)""").alias("n_repeat_words"),
         F.size("lines").cast("long").alias("n_lines"),
         F.regexp_count("text", F.lit("[A-Z]{3,}")).cast("long").alias("n_capitals"),
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.llm.frames import stored
 
-MAX_FILTER_BYTES = 64 << 20
+BLOCK_WORDS = 1024  # 64-bit words of a filter that are put together at once
 
 
 class Rule(NamedTuple):
@@ -41,7 +41,7 @@ def longest_rule(host: Column, path: Column, rules: list[Rule]) -> tuple[Column,
 
 
 class BloomLevel:
-    """One Bloom filter of a cascade, kept as a stored table with a single row of 64-bit words."""
+    """One Bloom filter of a cascade: blocks of 64-bit words, built side by side and stored as one row."""
 
     def __init__(self, keys: DataFrame, number: int, count: int, false_share: float):
         self.number = number
@@ -51,16 +51,20 @@ class BloomLevel:
         words = places.groupBy(F.floor(F.col("place") / 64).alias("word")).agg(
             F.bit_or(F.expr("shiftleft(1L, cast(place % 64 as int))")).alias("bits"))
         every = keys.sparkSession.range(self.bits // 64).join(words, F.col("id") == F.col("word"), "left")
-        row = F.array_sort(F.collect_list(F.struct("id", F.coalesce("bits", F.lit(0)).alias("bits"))))
-        self.table = stored(every.agg(row["bits"].alias("words")), "bloom")
+        in_order = lambda key, value: F.array_sort(F.collect_list(F.struct(key, value)))
+        blocks = every.groupBy(F.floor(F.col("id") / BLOCK_WORDS).alias("block")).agg(
+            in_order("id", F.coalesce("bits", F.lit(0)).alias("bits"))["bits"].alias("words"))
+        self.table = stored(blocks.agg(in_order("block", "words")["words"].alias("blocks")), "bloom")
 
     def _places(self, key: Column) -> list[Column]:
         return [F.pmod(F.xxhash64(key, F.lit(self.number), F.lit(k)), F.lit(self.bits)) for k in range(self.hashes)]
 
     def may_hold(self, key: Column) -> Column:
-        words, held = self.table.scalar(), F.lit(True)
+        blocks, held = self.table.scalar(), F.lit(True)
         for place in self._places(key):
-            held = held & (F.getbit(F.get(words, F.floor(place / 64).cast("int")), (place % 64).cast("int")) == 1)
+            word = F.floor(place / 64)
+            words = F.get(blocks, F.floor(word / BLOCK_WORDS).cast("int"))
+            held = held & (F.getbit(F.get(words, (word % BLOCK_WORDS).cast("int")), (place % 64).cast("int")) == 1)
         return held
 
 
@@ -101,9 +105,8 @@ def judge_urls(pages: DataFrame, rules: list[Rule], blocked: DataFrame) -> DataF
     null URL or one without ``://`` has an empty host and path and is
     allowed. Repeated rows get equal results.
 
-    The filters take about ``2 + 1.5 * log2(hosts / listed hosts)`` bits per
-    listed host. Should they pass ``MAX_FILTER_BYTES``, a join with the listed hosts
-    takes their place.
+    The filters go to every task. They take about ``2 + 1.5 * log2(hosts / listed
+    hosts)`` bits per listed host: 1.5 MB for a million listed among a hundred million.
     """
     host, path = url_parts(F.col("url"))
     parts = pages.select("page_id", host.alias("host"), path.alias("path"))
@@ -113,10 +116,6 @@ def judge_urls(pages: DataFrame, rules: list[Rule], blocked: DataFrame) -> DataF
     listed = hosts.select("host", F.explode(domains).alias("domain")).join(blocked.select("domain").distinct(), "domain").select("host").distinct()
     universe = hosts.join(listed.withColumn("listed", F.lit(True)), "host", "left").select(
         F.col("host").alias("key"), F.coalesce("listed", F.lit(False)).alias("listed"))
-    levels = build_cascade(universe)
-    if sum(level.bits for level in levels) > 8 * MAX_FILTER_BYTES:
-        judged = parts.join(universe.withColumnRenamed("key", "host"), "host")
-    else:
-        judged = parts.withColumn("listed", in_cascade(F.col("host"), levels))
+    judged = parts.withColumn("listed", in_cascade(F.col("host"), build_cascade(universe)))
     rule, verdict = longest_rule(F.col("host"), F.col("path"), rules)
     return judged.select("page_id", "host", "path", rule.alias("rule"), F.coalesce(verdict, F.when(F.col("listed"), "block").otherwise("allow")).alias("verdict"), "listed")

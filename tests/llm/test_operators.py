@@ -124,7 +124,9 @@ def test_urls(spark):
     assert urls.judge_urls(pages.where("false"), rules, blocked).count() == 0
 
 
-def test_cascade_is_exact(spark):
+@pytest.mark.parametrize("block_words", [4, 1024])
+def test_cascade_is_exact(spark, monkeypatch, block_words):
+    monkeypatch.setattr(urls, "BLOCK_WORDS", block_words)
     keys = spark.range(3000).selectExpr("concat('host', id) as key", "id % 7 = 0 as listed")
     levels = urls.build_cascade(keys)
     assert len(levels) > 1
@@ -162,6 +164,24 @@ def test_main_text_keeps_all_parts_of_a_story(page):
     assert found == "\n\n".join(lead + STORY)
 
 
+def test_a_paragraph_stays_whole_around_scripts_and_buttons():
+    page = "<article><p>One two<script>var x = '<p>';</script> three <svg><text>no</text></svg>four<button>Go</button>five.</p><p>{}</p></article>"
+    assert html_text.main_text(page.format(STORY[0])) == "One two three four five.\n\n" + STORY[0]
+
+
+@pytest.mark.parametrize("opening", ["<div>", "<form class=ad>", "<ul><li>", "<article>"])
+def test_unclosed_elements_take_no_extra_time(opening):
+    """Hundreds of thousands of open elements would take hours if each looked at those around it."""
+    assert html_text.main_text(opening * 100_000 + f"<p>{STORY[0]}</p>") == STORY[0]
+
+
+def test_main_text_of_repeated_rows_and_empty_tables(spark):
+    pages = spark.createDataFrame([(1, f"<p>{STORY[0]}</p>", "x"), (1, f"<p>{STORY[0]}</p>", "x"), (2, None, "y")], "page_id long, html string, text string")
+    read = lambda rows: [tuple(r) for r in rows.select("page_id", html_text.main_text_of("html")).collect()]
+    assert sorted(read(pages)) == [(1, STORY[0]), (1, STORY[0]), (2, "")]
+    assert read(pages.where("false")) == []
+
+
 def test_learned_operators_on_odd_rows(spark, odd_docs, no_docs):
     """Nulls, empty texts and missing training data give defined results."""
     found = odd_docs.select("text", language.language_columns(odd_docs).alias("f")).collect()

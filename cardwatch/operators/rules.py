@@ -19,10 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch import schemas as S
-from cardwatch.functions import full_name, ntz_literal
+from cardwatch.functions import full_name, ntz_literal, strip_space
 from cardwatch.operators.sequences import (PROBING_SPAN_MICROS, city_change_counts, hour_frames,
                                            probing_ends, probing_tie_counts)
-from cardwatch.operators.temporal import with_terminal_city
+from cardwatch.operators.temporal import city_change_pairs, with_terminal_city
 
 BAD_PASSPORT = "bad_passport"
 EXPIRED_ACCOUNT = "expired_account"
@@ -241,3 +241,34 @@ def probing_runs(fact: DataFrame, days: DataFrame) -> DataFrame:
     return ends.select("card_num", F.to_date("trans_date").alias("eval_day"),
                        F.col("_run_start").alias("run_start"), F.col("trans_date").alias("run_end"),
                        F.col("_run_rows").alias("run_rows"), F.col("trans_id").alias("last_trans_id"))
+
+
+def terminals_before_probing(fact: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per terminal, its cards and how many of them were used there before amount probing began on them.
+
+    ``runs`` (card_num, run_start) are probing runs. Card data stolen at a
+    terminal shows as a high ``share``. Rows without a terminal or card are left out.
+    """
+    used = (fact.where(F.col("terminal").isNotNull() & F.col("card_num").isNotNull())
+            .groupBy("terminal", "card_num").agg(F.min("trans_date").alias("first_use")))
+    begun = runs.groupBy("card_num").agg(F.min("run_start").alias("probed_from"))
+    return (used.join(begun, "card_num", "left").groupBy("terminal")
+            .agg(F.count("*").alias("cards"), F.count_if(F.col("first_use") < F.col("probed_from")).alias("probed_cards"))
+            .withColumn("share", F.col("probed_cards") / F.col("cards")))
+
+
+def false_city_alerts(inputs: RuleInputs) -> DataFrame:
+    """Per terminal, the city-change report rows it takes part in, and how many rest on an unknown or respelt city.
+
+    Cities are respelt if only case or white space around them differs. A
+    report row counts once for a terminal, also where both transactions were made there.
+    """
+    on_days = transactions_on_days(inputs.fact.where(F.col("card_num").isNotNull()), inputs.days)
+    pairs = city_change_pairs(with_terminal_city(on_days, inputs.history), keep=("terminal",)).join(
+        client_chain(inputs.cards, inputs.accounts, inputs.clients).select("card_num"), "card_num")
+    end = lambda terminal, unknown: F.struct(terminal.alias("terminal"), unknown.alias("unknown"))
+    t1, t2, unknown1, unknown2 = F.col("terminal1"), F.col("terminal2"), F.col("city1").isNull(), F.col("city2").isNull()
+    ends = F.when(t1.eqNullSafe(t2), F.array(end(t1, unknown1 | unknown2))).otherwise(F.array(end(t1, unknown1), end(t2, unknown2)))
+    respelt = F.lower(strip_space("city1")) == F.lower(strip_space("city2"))
+    return (pairs.select(F.explode(ends).alias("end"), respelt.alias("respelt")).groupBy("end.terminal")
+            .agg(F.count("*").alias("alerts"), F.count_if("end.unknown").alias("unknown_city"), F.count_if("respelt").alias("respelt")))

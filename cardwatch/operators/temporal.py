@@ -51,10 +51,11 @@ def terminal_lookup_reason(tx: DataFrame, history: DataFrame) -> DataFrame:
     return joined.withColumn("reason", reason).drop("_tid", "_versions")
 
 
-def city_change_pairs(tx: DataFrame) -> DataFrame:
+def city_change_pairs(tx: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Pairs t1, t2 of one card on one day with t1 < t2 <= t1 + 1 hour and different cities.
 
-    ``tx`` has card_num, trans_id, trans_date, city. The band join is keyed
+    ``tx`` has card_num, trans_id, trans_date, city; columns named in ``keep`` are returned for
+    both sides, as <name>1 and <name>2. The band join is keyed
     by (card, day, hour bucket of t2); t1 is offered to its own hour and the
     next one, so a busy card is split into hour-sized tasks instead of one
     task per card and day. On a stream, ``tx`` also has ``event_time``, the
@@ -63,16 +64,18 @@ def city_change_pairs(tx: DataFrame) -> DataFrame:
     time = "event_time" if "event_time" in tx.columns else "trans_date"
     t = tx.select("card_num", "trans_id", "trans_date", "city",
                   F.col(time).alias("_at"), hour_bucket("trans_date").alias("_h"),
-                  F.to_date("trans_date").alias("_day"))
+                  F.to_date("trans_date").alias("_day"), *keep)
     later = t.select("card_num", F.col("trans_id").alias("trans_id2"), F.col("trans_date").alias("trans_date2"),
                      F.col("city").alias("city2"), F.col("_at").alias("_at2"), F.col("_h").alias("_jb"),
-                     F.col("_day").alias("_day2"))
+                     F.col("_day").alias("_day2"), *[F.col(c).alias(f"{c}2") for c in keep])
     earlier = t.select("card_num", F.col("trans_id").alias("trans_id1"), F.col("trans_date").alias("trans_date1"),
                        F.col("city").alias("city1"), F.col("_at").alias("_at1"), "_day",
+                       *[F.col(c).alias(f"{c}1") for c in keep],
                        F.explode(F.array(F.col("_h"), F.col("_h") + 1)).alias("_jb"))
     cond = [earlier["card_num"] == later["card_num"], earlier["_jb"] == later["_jb"],
             earlier["_day"] == later["_day2"],
             earlier["_at1"] < later["_at2"], later["_at2"] <= earlier["_at1"] + F.expr("INTERVAL 1 HOUR"),
             city_key(earlier["city1"]) != city_key(later["city2"])]
     return earlier.join(later, cond).select(
-        earlier["card_num"], "trans_id1", "trans_date1", "city1", "trans_id2", "trans_date2", "city2")
+        earlier["card_num"], "trans_id1", "trans_date1", "city1", "trans_id2", "trans_date2", "city2",
+        *[f"{c}{side}" for c in keep for side in (1, 2)])

@@ -14,7 +14,7 @@ from cardwatch import schemas as S
 from cardwatch.operators import conform as C
 from cardwatch.plans import jobs as J
 from cardwatch.plans.model import FACT_COLUMNS
-from cardwatch.plans.queries import REFRESH_DAYS, REPORT_DAY, REPORT_TIME, daily_run_report_rows
+from cardwatch.plans.queries import REFRESH_DAYS, REPORT_DAY, REPORT_TIME, WRONG_FILE, daily_run_report_rows
 from cardwatch.session import new_work_dir
 from cardwatch.sources import feeds
 from cardwatch.sources.inputs import Inputs
@@ -119,12 +119,23 @@ def conform_blacklist_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.read("stg_blacklist").select("file_name", "file_dt", "row_no", "passport_num", "entry_dt")
 
 
-def fraud_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load everything, then report every report day and read the report table."""
-    inputs, wh = _load_everything(spark, data_dir, "fraud-report")
+def _report_everything(spark: SparkSession, data_dir: str, label: str):
+    inputs, wh = _load_everything(spark, data_dir, label)
     catalog = J.FeedCatalog(inputs)
     days = sorted(r[0] for r in feeds.report_days(catalog.classified, catalog.headers).collect())
     J.build_reports(wh, days, REPORT_TIME)
+    return wh
+
+
+def fraud_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load everything, then report every report day and read the report table."""
+    return J.report_rows(_report_everything(spark, data_dir, "fraud-report"))
+
+
+def withdraw_transaction_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report after one wrong transaction file was taken back from a loaded and reported warehouse."""
+    wh = _report_everything(spark, data_dir, "withdraw")
+    J.withdraw_transaction_file(wh, WRONG_FILE, REPORT_TIME)
     return J.report_rows(wh)
 
 

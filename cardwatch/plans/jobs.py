@@ -20,10 +20,10 @@ from cardwatch.operators import conform as C
 from cardwatch.operators import merge as M
 from cardwatch.operators import rules as R
 from cardwatch.operators.sizing import file_catalog
-from cardwatch.plans.frames import date_frame
-from cardwatch.plans.model import (blacklist_fact, dimension_accounts, dimension_cards,
+from cardwatch.plans.frames import date_frame, empty_frame
+from cardwatch.plans.model import (FACT_COLUMNS, blacklist_fact, dimension_accounts, dimension_cards,
                                    dimension_clients, first_transactions)
-from cardwatch.plans.warehouse import Warehouse
+from cardwatch.plans.warehouse import TABLES, Warehouse
 from cardwatch.session import checkpoint_root
 from cardwatch.sources import feeds
 from cardwatch.sources.inputs import Inputs
@@ -168,17 +168,22 @@ def stage_transactions(wh: Warehouse, conformed: DataFrame, files: DataFrame) ->
     wh.replace_days(C.quarantined_transactions(conformed), "quarantine_transactions", days)
 
 
-def append_new_transactions(wh: Warehouse, conformed: DataFrame) -> None:
-    """Append the first occurrence of each trans_id that the fact does not hold yet.
+def fact_rows(wh: Warehouse, first: DataFrame) -> DataFrame:
+    """Rows of the fact from first occurrences.
 
     ``newest_file_dt`` tells how far the feed had come when a row was loaded:
     the latest date among its own file and all files recorded before.
     """
-    known = wh.read("fact_transactions").select("trans_id")
     recorded = wh.read("load_ledger").where(F.col("source_name") == S.FEED_TRANSACTIONS)
     newest = F.greatest("first_file_dt", F.lit(recorded.agg(F.max("file_dt")).first()[0]).cast("date"))
+    return first.select(*FACT_COLUMNS, newest.alias("newest_file_dt"), F.to_date("trans_date").alias("trans_day"))
+
+
+def append_new_transactions(wh: Warehouse, conformed: DataFrame) -> None:
+    """Append the first occurrence of each trans_id that the fact does not hold yet."""
+    known = wh.read("fact_transactions").select("trans_id")
     fresh = first_transactions(C.loadable(conformed)).join(known, "trans_id", "left_anti")
-    wh.append(fresh.withColumns({"newest_file_dt": newest, "trans_day": F.to_date("trans_date")}), "fact_transactions")
+    wh.append(fact_rows(wh, fresh), "fact_transactions")
 
 
 def stage_transaction_files(wh: Warehouse, inputs: Inputs, files: DataFrame) -> DataFrame:
@@ -241,6 +246,51 @@ def backfill_reports(wh: Warehouse, report_dt: dt.datetime) -> list[dt.date]:
     return days
 
 
+def withdraw_transaction_file(wh: Warehouse, file_name: str, report_dt: dt.datetime) -> list[dt.date]:
+    """Take a loaded transaction file back, with all that it brought into fact and report.
+
+    Transactions whose first copy is in this file take the values of their next
+    copy in load order, or leave the fact. Of the report, only days with such
+    transactions and the days after them (amount probing looks back past
+    midnight) are computed again; the file's own date is no report day any
+    more. Returns the days computed again.
+
+    What to change follows from the staged rows, which go last but for the
+    ledger entry, so a withdrawal that stopped can be repeated. The delivered
+    file stays, and counts as pending from then on. A file that is not
+    in the ledger changes nothing.
+    """
+    ledger = wh.read("load_ledger")
+    this = (F.col("source_name") == S.FEED_TRANSACTIONS) & (F.col("filename") == file_name)
+    entry = ledger.where(this).first()
+    if entry is None:
+        return []
+    rejects = wh.read("quarantine_transactions").select("file_name", "line_no")
+    loadable = wh.read("stg_transactions").join(rejects, ["file_name", "line_no"], "left_anti")
+    ids = loadable.where(F.col("file_name") == file_name).select("trans_id").distinct()
+    copies = loadable.join(ids, "trans_id", "left_semi")
+    lost = first_transactions(copies).where(F.col("first_file_name") == file_name)
+    following = fact_rows(wh, first_transactions(copies.where(F.col("file_name") != file_name)))
+    values = lambda side: F.struct(*[F.col(f"{side}.{c}") for c in FACT_COLUMNS])
+    changed = (lost.alias("old").join(following.alias("new"), "trans_id", "left")
+               .where(F.col("new.trans_day").isNull() | ~values("old").eqNullSafe(values("new")))
+               .select("trans_id", F.to_date("old.trans_date").alias("old_day"),
+                       *[F.col(f"new.{c}") for c in following.columns if c != "trans_id"]).checkpoint())
+    days = {d for row in changed.select("old_day", "trans_day").distinct().collect() for d in row if d}
+
+    fact = wh.read("fact_transactions")
+    kept = fact.where(F.col("trans_day").isin(sorted(days))).join(changed.select("trans_id"), "trans_id", "left_anti")
+    moved = changed.where(F.col("trans_day").isNotNull()).select(*fact.columns)
+    wh.replace_days(kept.unionByName(moved).checkpoint(), "fact_transactions", days)
+
+    again = sorted((days | {d + dt.timedelta(days=1) for d in days}) & set(staged_days(wh)) - {entry.file_dt})
+    build_reports(wh, again, report_dt)
+    for name, day in ("report", entry.file_dt), ("quarantine_transactions", entry.file_dt), ("stg_transactions", entry.file_dt):
+        wh.replace_days(empty_frame(wh.spark, TABLES[name].schema), name, [day])
+    wh.write_snapshot(ledger.where(~this), "load_ledger")
+    return again
+
+
 # -- whole runs ------------------------------------------------------------------------
 
 def fixed(files: DataFrame) -> DataFrame:

@@ -30,6 +30,7 @@ REPORT_TIME = dt.datetime(2025, 10, 1, 0, 0, 0)
 # Parameters of the parameterised queries.
 REPORT_DAY = dt.date(2025, 9, 15)
 REFRESH_DAYS = (dt.date(2025, 9, 2), dt.date(2025, 9, 6))
+WRONG_FILE = "transactions_10092025.txt"
 CURRENT_AT = dt.datetime(2025, 9, 30, 12, 0, 0)
 PERIOD = (dt.date(2025, 9, 1), dt.date(2025, 9, 30))
 CITY_MINUTES, PROBING_MINUTES, RUN_LENGTHS = (15, 30, 60, 120), (10, 20, 30), (3, 4, 5)
@@ -267,6 +268,16 @@ def backtest_rule_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.backtest_thresholds(model(spark, data_dir).rule_inputs(), CITY_MINUTES, PROBING_MINUTES, RUN_LENGTHS)
 
 
+def terminals_before_probing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where cards were used before amount probing began on them, to trace where card data was stolen."""
+    return R.terminals_before_probing(model(spark, data_dir).fact, probing_runs(spark, data_dir))
+
+
+def false_city_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """City-change report rows per terminal that rest on an unknown or respelt city."""
+    return R.false_city_alerts(model(spark, data_dir).rule_inputs())
+
+
 # -- audits --------------------------------------------------------------------
 
 def terminal_snapshot_quality(spark: SparkSession, data_dir: str) -> DataFrame:

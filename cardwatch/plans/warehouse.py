@@ -7,12 +7,12 @@ Layout (all paths below ``root``):
   so a retried file neither adds rows twice nor leaves old rejects behind.
 * ``fact_transactions`` (partitioned by ``trans_day``), ``fact_blacklist``:
   append-only facts; loads append only unseen keys.
-* ``dim_*``, ``terminal_history``, ``last_dates``: snapshot tables. Each
+* ``dim_*``, ``terminal_history``, ``last_dates``, ``load_ledger``: snapshot tables. Each
   write creates a new folder ``v=<n>``; readers take the newest complete one.
   Nothing is updated in place, so a failed write leaves the previous version
   current.
-* ``load_ledger``: append-only record of loaded files, written after the
-  merge of those files.
+* ``load_ledger`` records loaded files after the merge of those files. As every
+  change is a new version, a withdrawn file leaves it in one step.
 * ``inbox_queue``, ``inbox_triggers``: files that wait for the streaming
   inbox, and what it has done with each arrival day.
 * ``report``: fraud report partitioned by ``event_day``; a day is replaced
@@ -62,7 +62,7 @@ TABLES = {
     "terminal_history": Table(S.TERMINAL_HISTORY, kind="snapshot"),
     "terminal_history_applied": Table("file_name string, file_dt date, history_version int", kind="snapshot"),
     "last_dates": Table(S.LAST_DATES, kind="snapshot"),
-    "load_ledger": Table(S.LOAD_LEDGER),
+    "load_ledger": Table(S.LOAD_LEDGER, kind="snapshot"),
     "inbox_queue": Table("file_name string, trigger_day date, batch bigint", ("batch",)),
     "inbox_triggers": Table("trigger_day date, report_day date, done boolean"),
     "report": Table(S.REPORT + ", event_day date", ("event_day",), "report"),
@@ -200,7 +200,11 @@ class Warehouse:
          .partitionBy(*t.partition).parquet(self.path(name)))
 
     def append(self, df: DataFrame, name: str) -> None:
+        """Add rows; to a snapshot table, as a new version with the rows it had."""
         t = TABLES[name]
+        if t.kind == "snapshot":
+            self.write_snapshot(self.read(name).unionByName(df), name)
+            return
         cols = [c.split(" ")[0] for c in t.schema.split(", ")]
         w = self._by_partition(df.select(*cols), t).write.mode("append")
         if t.partition:

@@ -101,3 +101,42 @@ def test_contract_violations_count_missing_and_long_values(spark, small_dir, mon
     monkeypatch.setitem(S.TEXT_WIDTHS, "cards", {"card_num": 3})
     cut = {(r.table_name, r.column_name): r.rows for r in A.contract_violations(m).where("problem = 'too_long'").collect()}
     assert cut["cards", "card_num"] == m.inputs.cards().where("length(rtrim(card_num)) > 3").count() > 0
+
+
+def test_terminals_before_probing(spark, small_dir):
+    begun = {}
+    for run in q.probing_runs(spark, small_dir).collect():
+        begun[run.card_num] = min(run.run_start, begun.get(run.card_num, run.run_start))
+    cards, probed = {}, {}
+    for t in q.transaction_fact(spark, small_dir).collect():
+        if t.terminal is not None and t.card_num is not None:
+            cards.setdefault(t.terminal, set()).add(t.card_num)
+            if t.card_num in begun and t.trans_date < begun[t.card_num]:
+                probed.setdefault(t.terminal, set()).add(t.card_num)
+    found = q.terminals_before_probing(spark, small_dir).collect()
+    assert probed and len(found) == len(cards)
+    for row in found:
+        n, early = len(cards[row.terminal]), len(probed.get(row.terminal, ()))
+        assert (row.cards, row.probed_cards, row.share) == (n, early, early / n)
+
+
+def test_false_city_alerts(spark, small_dir):
+    """Counted again from the pairs, one by one."""
+    days = {r.report_day for r in q.report_days(spark, small_dir).collect()}
+    known = {r.trans_id for r in q.transactions_with_client(spark, small_dir).collect()}
+    terminal = {r.trans_id: r.terminal for r in q.transaction_fact(spark, small_dir).collect()}
+    want, pairs = {}, 0
+    for p in q.city_change_pairs(spark, small_dir).collect():
+        if p.trans_date2.date() not in days or p.trans_id2 not in known:
+            continue
+        pairs += 1
+        ends = [(terminal[p.trans_id1], p.city1), (terminal[p.trans_id2], p.city2)]
+        respelt = None not in (p.city1, p.city2) and p.city1.strip().lower() == p.city2.strip().lower()
+        for t in {t for t, _ in ends}:
+            counts = want.setdefault(t, [0, 0, 0])
+            counts[0] += 1
+            counts[1] += (t, None) in ends
+            counts[2] += respelt
+    found = {r.terminal: [r.alerts, r.unknown_city, r.respelt] for r in q.false_city_alerts(spark, small_dir).collect()}
+    assert found == want
+    assert pairs == q.rule_city_change(spark, small_dir).count() > 0

@@ -2,6 +2,7 @@
 
 import datetime as dt
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ from cardwatch.plans import job_queries as j
 from cardwatch.plans import queries as q
 from cardwatch.plans.model import WarehouseModel
 
+from rule_cases import CaseBuilder
+
 
 @pytest.fixture(scope="module")
 def report(spark, small_dir):
@@ -140,3 +143,13 @@ def test_false_city_alerts(spark, small_dir):
     found = {r.terminal: [r.alerts, r.unknown_city, r.respelt] for r in q.false_city_alerts(spark, small_dir).collect()}
     assert found == want
     assert pairs == q.rule_city_change(spark, small_dir).count() > 0
+
+
+def test_rules_go_through_the_fact_once(spark, tmp_path):
+    b = CaseBuilder(spark)
+    b.add_tx(b.case(), "2021-03-01 10:00:00")
+    b.terminal("T0", "Oslo")
+    inputs = b.inputs([dt.date(2021, 3, 1)])
+    inputs.fact.write.parquet(f"{tmp_path}/fact")
+    report = R.fraud_report(replace(inputs, fact=spark.read.parquet(f"{tmp_path}/fact")), dt.datetime(2021, 3, 2))
+    assert report._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 1

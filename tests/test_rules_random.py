@@ -1,4 +1,4 @@
-"""Hour-bucketed window rules against a brute-force evaluation on random busy cards."""
+"""Window rules against a brute-force evaluation on random busy cards."""
 
 import collections
 import datetime as dt

@@ -20,6 +20,7 @@ def keep_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     A document without ``lang`` gets the language that its text is in, as
     learned from the others. Where no document has one, it stays null.
+    Packing puts each language into sequences of its own.
     """
     found = docs.withColumn("_found", language.language_columns(docs)["lang"]).where(F.col("text").rlike(r"\p{L}"))
     return found.withColumn("lang", F.coalesce("lang", F.nullif("_found", F.lit(language.UNKNOWN)))).select(docs.columns)
@@ -43,8 +44,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every piece of every document in training sequences of 2048 tokens."""
-    return packing.pack_documents(docs, vocabulary_path())
+    """The place of every piece of every document in training sequences of 2048 tokens, each in one language."""
+    return packing.pack_documents(docs, vocabulary_path(), apart="lang")
 
 
 STAGES = [

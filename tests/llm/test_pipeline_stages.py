@@ -21,6 +21,17 @@ def test_language_fills_gaps_and_keeps_all_text(spark):
     assert {r.doc_id: r.lang for r in unknown.collect()} == dict.fromkeys(range(42))
 
 
+def test_found_languages_share_no_sequence(spark):
+    rows = [(k, ENGLISH[k:], "en") for k in range(20)] + [(20 + k, GERMAN[k:], "de") for k in range(20)] + [(40, GERMAN, None), (41, ENGLISH, None)]
+    docs = pipeline.keep_known_language(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "")
+    packed = {}
+    for r in pipeline.pack_sequences(spark, docs, "").collect():
+        packed.setdefault(r.sequence_id, set()).add(r.doc_id)
+    english = {*range(20), 41}
+    assert set.union(*packed.values()) == set(range(42)) and len(packed) < 42
+    assert all(ids <= english or not ids & english for ids in packed.values())
+
+
 def test_near_duplicates_benchmark_text_and_secrets(spark, tmp_path):
     spark.createDataFrame([("i1", GERMAN)], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     secret = "password = 'Zx3cVb8nMq1wEr5t'"  # made up for this test

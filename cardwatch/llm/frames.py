@@ -18,12 +18,14 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def stored(df: DataFrame, label: str, free_shuffles: bool = False) -> DataFrame:
+def stored(df: DataFrame, label: str, free_shuffles: bool = False, rows_at_once: int = 0) -> DataFrame:
     """The rows written once to the shared work folder and read back.
 
     What was written survives the loss of any executor, and values that depend
     on how rows were dealt out (row numbers) no longer change. With
     ``free_shuffles`` Spark drops the shuffle files of this write at its end.
+    ``rows_at_once`` bounds the rows that a task holds when it writes them and
+    reads them back, for rows of several megabytes.
     """
     path = new_work_dir(df.sparkSession, label)
     conf, key = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -31,7 +33,7 @@ def stored(df: DataFrame, label: str, free_shuffles: bool = False) -> DataFrame:
     if free_shuffles:
         conf.set(key, "true")
     try:
-        df.write.parquet(path)
+        df.write.options(**{"parquet.block.row.count.limit": rows_at_once} if rows_at_once else {}).parquet(path)
     finally:
         if free_shuffles:
             conf.set(key, before)

@@ -203,7 +203,7 @@ def align_tokens(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
     texts, and texts that the tokens do not spell out exactly, have no tokens,
     zeros and an empty digest. Repeated rows count as often as they occur.
     """
-    batches = stored(align_batches(docs, path_a, path_b), "alignment", free_shuffles=True)
+    batches = stored(align_batches(docs, path_a, path_b), "alignment", free_shuffles=True, rows_at_once=1)
     each = batches.select("batch", F.explode(F.arrays_zip("pairs", "counts")).alias("p")).select("batch", F.col("p.pairs").alias("pair"), F.col("p.counts").alias("n"))
     met = each.groupBy("pair").agg(F.sum("n").alias("n"))
     top = F.max("n").over(Window.partitionBy(F.col("pair").bitwiseAND(F.lit((1 << HALF) - 1))))

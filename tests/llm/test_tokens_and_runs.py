@@ -6,12 +6,13 @@ from collections import Counter
 from hashlib import sha256
 
 import plain
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from cardwatch.llm import periodic_runs, token_alignment, token_counts
+from cardwatch.llm import frames, periodic_runs, token_alignment, token_counts
 
 ALPHABET = [*" \n\t\xa0　\x1c\x85ab.1é知▁\x00’ß", "  ", "the", " the", " of", "<s>", "<0x41>", "<|endoftext|>"]
 
@@ -79,6 +80,15 @@ def test_alignment(spark, odd_docs, no_docs, odd_texts, pieces, byte_vocabulary,
     assert token_alignment.align_tokens(no_docs, byte_vocabulary, pieces).count() == 0
 
 
+def test_stored_alignments_are_held_one_batch_at_a_time(spark, tmp_path, pieces, byte_vocabulary, monkeypatch):
+    monkeypatch.setattr(token_alignment, "TOGETHER", 1)
+    monkeypatch.setattr(frames, "new_work_dir", lambda session, label: f"{tmp_path}/{label}")
+    docs = spark.createDataFrame([(k, f"text {k}") for k in range(30)], "doc_id long, text string").coalesce(1)
+    assert token_alignment.align_tokens(docs, byte_vocabulary, pieces).count() == 30
+    groups = [m.row_group(k).num_rows for m in map(pq.read_metadata, tmp_path.glob("alignment/*.parquet")) for k in range(m.num_row_groups)]
+    assert groups == [1] * 30
+
+
 def test_runs_of_random_words():
     rng = random.Random(3)
     for _ in range(300):

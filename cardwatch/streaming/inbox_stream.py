@@ -3,7 +3,8 @@
 Files that arrived on one calendar day are loaded together: snapshots and
 blacklist first, then transactions, then the report of each transaction
 file's date. An arrival day is taken when a file of a later day has come, so
-results do not depend on how many files the engine puts into a batch. Arrivals
+results do not depend on how many files the engine puts into a batch. Days that
+wait together are loaded in one go, with the result of taking one after another. Arrivals
 wait in the warehouse's ``inbox_queue``; ``inbox_triggers`` names the report
 days of each arrival day before it is loaded, and says when it is done. A
 stream that stops at any point therefore goes on without losing a report or
@@ -25,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cardwatch import schemas as S
 from cardwatch.operators.sizing import file_catalog
 from cardwatch.plans import jobs as J
-from cardwatch.plans.warehouse import Warehouse
+from cardwatch.plans.warehouse import TABLES, Warehouse
 from cardwatch.sources import feeds
 from cardwatch.sources.inputs import Inputs
 
@@ -62,32 +63,40 @@ class InboxQueue:
         rows = files.select("file_name", day.alias("trigger_day"), F.lit(batch_id).cast("bigint").alias("batch"))
         self.wh.overwrite_partitions(rows, "inbox_queue")
 
-    def planned_reports(self, day: dt.date, files: DataFrame) -> list[dt.date]:
-        """Dates of the day's new transaction files, as written down before any of them was loaded."""
-        planned = self.wh.read("inbox_triggers").where((F.col("trigger_day") == day) & ~F.col("done"))
-        if planned.isEmpty():
-            pending = feeds.pending_files(self.catalog.classified, self.wh.read("load_ledger"))
-            new = self.catalog.loadable(S.FEED_TRANSACTIONS)
-            for some in (pending, files):
-                new = new.join(file_catalog(some.select("file_name")), "file_name", "left_semi")
-            dates = J.file_days(new) or [None]
-            rows = self.wh.spark.createDataFrame([(day, d, False) for d in dates], "trigger_day date, report_day date, done boolean")
-            self.wh.append(rows, "inbox_triggers")
-            return [d for d in dates if d]
-        return sorted(r.report_day for r in planned.where("report_day is not null").collect())
+    def planned_reports(self, files: DataFrame) -> dict[dt.date, dt.date]:
+        """Per date of a new transaction file, its arrival day, as written down before any of them was loaded."""
+        days = {f.trigger_day for f in files.collect()}
+        rows = [r for r in self.wh.read("inbox_triggers").where(~F.col("done")).collect() if r.trigger_day in days]
+        left = days - {r.trigger_day for r in rows}
+        if left:
+            pending = feeds.pending_files(self.catalog.classified, self.wh.read("load_ledger")).select("file_name")
+            new = (self.catalog.loadable(S.FEED_TRANSACTIONS).join(file_catalog(pending), "file_name", "left_semi")
+                   .join(file_catalog(files.where(F.col("trigger_day").isin(sorted(left)))), "file_name").collect())
+            plan = [(f.trigger_day, f.file_dt, False) for f in new]
+            plan += [(day, None, False) for day in left - {f.trigger_day for f in new}]
+            added = self.wh.spark.createDataFrame(plan, TABLES["inbox_triggers"].schema)
+            self.wh.append(added.coalesce(1), "inbox_triggers")
+            rows += added.collect()
+        return {r.report_day: r.trigger_day for r in rows if r.report_day}
 
     def take_days(self, all_read: bool = False) -> None:
-        """Load and report every waiting day that is complete, or every one if the whole feed was read."""
-        queue = self.wh.read("inbox_queue")
-        days = sorted(r[0] for r in queue.select("trigger_day").distinct().collect())
-        done = set(self.taken_days())
-        for day in days if all_read else days[:-1]:
-            if day not in done:
-                files = queue.where(F.col("trigger_day") == day).select("file_name")
-                report_days = self.planned_reports(day, files)
-                J.load_pending(self.wh, self.inputs, self.catalog, self.now, only=files)
-                J.build_reports(self.wh, report_days, self.report_dt)
-                self.wh.append(self.wh.spark.sql(f"select date'{day}' trigger_day, cast(null as date) report_day, true done"), "inbox_triggers")
+        """Load and report every waiting day that is complete, or every one if the whole feed was read.
+
+        All these days are loaded in one go, and each report counts only what had arrived by its day.
+        """
+        waiting = self.wh.read("inbox_queue").groupBy("file_name", "trigger_day").count().collect()
+        days = sorted({f.trigger_day for f in waiting})
+        days = sorted(set(days if all_read else days[:-1]) - set(self.taken_days()))
+        if not days:
+            return
+        first = {f.file_name: f.trigger_day for f in sorted(waiting, key=lambda f: f.trigger_day, reverse=True) if f.trigger_day in days}
+        spark = self.wh.spark
+        files = spark.createDataFrame(list(first.items()), "file_name string, trigger_day date")
+        reports = self.planned_reports(files)
+        J.load_pending(self.wh, self.inputs, self.catalog, self.now, only=files)
+        J.build_reports_by_trigger(self.wh, reports, files, self.report_dt)
+        done = spark.createDataFrame([(day, None, True) for day in days], TABLES["inbox_triggers"].schema)
+        self.wh.append(done.coalesce(1), "inbox_triggers")
 
 
 def run_inbox(queue: InboxQueue, stream: DataFrame, checkpoint: str, at_once: bool = False) -> StreamingQuery:

@@ -3,6 +3,7 @@
 import datetime as dt
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from cardwatch.plans import jobs as J
@@ -27,10 +28,11 @@ def few_days(spark, source, folder):
     return Inputs(spark, folder), files.orderBy("received_at", "file_name").collect()
 
 
-def test_arrival_days_and_rebuild(spark, small_dir):
+@pytest.fixture(scope="module")
+def day_by_day(spark, small_dir):
+    """The inputs, and a warehouse into which each arrival day was loaded and reported by itself."""
     folder = tempfile.mkdtemp(prefix="inbox-")
     inputs, files = few_days(spark, small_dir, folder)
-
     expected = J.new_warehouse(inputs, f"{folder}/expected")
     J.sync_dimensions(expected, inputs)
     catalog, want = J.FeedCatalog(inputs), set()
@@ -39,7 +41,24 @@ def test_arrival_days_and_rebuild(spark, small_dir):
         days = J.load_pending(expected, inputs, catalog, NOW, only=some)
         J.build_reports(expected, days, NOW)
         want |= {(day, d) for d in days}
+    return folder, inputs, files, expected, want
+
+
+def test_waiting_days_are_loaded_together(spark, day_by_day, monkeypatch):
+    folder, inputs, files, expected, want = day_by_day
+    loads, load = [], J.load_pending
+    monkeypatch.setattr(J, "load_pending", lambda *args, **kwargs: loads.append(1) or load(*args, **kwargs))
+    wh = J.new_warehouse(inputs, f"{folder}/together")
+    J.sync_dimensions(wh, inputs)
+    queue = IS.InboxQueue(wh, inputs, NOW, NOW)
+    queue.add(spark.createDataFrame(files, IS.ARRIVAL_SCHEMA), 0)
+    queue.take_days(all_read=True)
+    assert len(loads) == 1 and len(want) > 1
+    assert spark_bag(J.report_rows(wh)) == spark_bag(J.report_rows(expected))
+
 
+def test_arrival_days_and_rebuild(spark, day_by_day):
+    folder, inputs, files, expected, want = day_by_day
     wh = J.new_warehouse(inputs, f"{folder}/streamed")
     J.sync_dimensions(wh, inputs)
     queue = IS.InboxQueue(wh, inputs, NOW, NOW)

@@ -83,7 +83,7 @@ def late_rows(model: WarehouseModel) -> DataFrame:
 
 
 def unknown_terminal_transactions(model: WarehouseModel) -> DataFrame:
-    unmatched = with_terminal_city(model.fact, model.history).where(~F.col("matched"))
+    unmatched = with_terminal_city(model.fact_with("trans_date", "terminal"), model.history).where(~F.col("matched"))
     return terminal_lookup_reason(unmatched.select("trans_id", "trans_date", "terminal"), model.history) \
         .select("trans_id", "trans_date", "terminal", "reason")
 

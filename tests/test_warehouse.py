@@ -82,3 +82,9 @@ def test_resume_completes_the_fact(spark, small_dir):
     first_loaded = (m.loadable_transactions.join(ledgered, "file_name", "left_semi")
                     .select("trans_id").distinct())
     assert bag(appended) == bag(full.join(first_loaded, "trans_id", "left_anti"))
+
+
+def test_unknown_terminals_read_only_the_columns_they_need(spark, small_dir):
+    from cardwatch.plans.queries import unknown_terminal_transactions
+    plan = unknown_terminal_transactions(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "terminal#" in plan and "card_num#" not in plan and "oper_result#" not in plan

@@ -3,6 +3,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from cardwatch import schemas as S
+from cardwatch.operators import conform as C
 from cardwatch.operators import merge as M
 
 OPEN = S.OPEN_END
@@ -89,3 +90,19 @@ def test_first_occurrence_keeps_earliest(spark):
     got = {r.trans_id: r.amt for r in M.first_occurrence(df, "trans_id", ("file_dt", "file_name", "line_no"),
                                                          ("amt",)).collect()}
     assert got == {"id1": 8, "id2": 1}
+
+
+def test_only_ids_that_may_come_again_are_compared(spark):
+    ids = [str(n) for n in range(2000)] + ["7", "7", "1999", None, None]
+    rows = spark.createDataFrame([(i, n) for n, i in enumerate(ids)], "trans_id string, line_no int")
+    known = spark.createDataFrame([("12",), ("unseen",)], "trans_id string")
+    marks = M.repeat_marks(rows.select("trans_id"), known)
+    once, again = ([r.trans_id for r in M.by_mark(rows, F.col("trans_id"), marks, repeated).collect()] for repeated in (False, True))
+    assert sorted(once + again, key=str) == sorted(ids, key=str)
+    assert not {"7", "1999", "12"} & set(once)
+    assert len(again) < 20
+
+
+def test_loadable_values_leave_out_rows_with_a_reason(spark):
+    rows = spark.createDataFrame([("a", None), ("b", "bad_trans_date"), (None, None)], "trans_id string, reason string")
+    assert [tuple(r) for r in C.loadable_values(rows, ("trans_id",)).collect()] == [("a",), (None,)]

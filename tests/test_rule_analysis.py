@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cardwatch import schemas as S
 from cardwatch.operators import rules as R
+from cardwatch.operators.sequences import probing_tie_counts
 from cardwatch.plans import audits as A
 from cardwatch.plans import job_queries as j
 from cardwatch.plans import queries as q
@@ -153,3 +154,12 @@ def test_rules_go_through_the_fact_once(spark, tmp_path):
     inputs.fact.write.parquet(f"{tmp_path}/fact")
     report = R.fraud_report(replace(inputs, fact=spark.read.parquet(f"{tmp_path}/fact")), dt.datetime(2021, 3, 2))
     assert report._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 1
+
+
+def test_run_ends_of_several_settings_are_counted_in_one_pass(spark):
+    day = dt.date(2021, 3, 1)
+    rows = spark.createDataFrame([("c", day, 5, True, False), ("c", day, 5, True, True), ("c", day, 9, False, True)],
+                                 "card_num string, _eval date, _us bigint, short boolean, long boolean")
+    counted = probing_tie_counts(rows, {"n_short": "short", "n_long": "long"})
+    assert sorted((r._us, r.n_short, r.n_long) for r in counted.collect()) == [(5, 2, 1), (5, 2, 1), (9, 0, 1)]
+    assert counted._jdf.queryExecution().optimizedPlan().toString().count("Window [") == 1

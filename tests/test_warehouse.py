@@ -88,3 +88,21 @@ def test_unknown_terminals_read_only_the_columns_they_need(spark, small_dir):
     from cardwatch.plans.queries import unknown_terminal_transactions
     plan = unknown_terminal_transactions(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "terminal#" in plan and "card_num#" not in plan and "oper_result#" not in plan
+
+
+def test_replaced_days_are_computed_once(spark):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    wh.create()
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def reason(text):
+        computed.add(1)
+        return text
+
+    days = [dt.date(2025, 9, 2), dt.date(2025, 9, 3)]
+    rejects = spark.createDataFrame([(f"{d}.txt", 1, None, "x", "missing_id", d) for d in days], S.QUARANTINE_TRANSACTIONS)
+    for _ in range(2):
+        wh.replace_days(rejects.withColumn("reason", reason("reason")), "quarantine_transactions", days)
+    assert wh.read("quarantine_transactions").count() == 2
+    assert computed.value == 4

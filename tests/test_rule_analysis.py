@@ -163,3 +163,9 @@ def test_run_ends_of_several_settings_are_counted_in_one_pass(spark):
     counted = probing_tie_counts(rows, {"n_short": "short", "n_long": "long"})
     assert sorted((r._us, r.n_short, r.n_long) for r in counted.collect()) == [(5, 2, 1), (5, 2, 1), (9, 0, 1)]
     assert counted._jdf.queryExecution().optimizedPlan().toString().count("Window [") == 1
+
+
+def test_window_rules_pass_each_cards_day_four_times(spark, small_dir):
+    counted = R.rule_counts(q.model(spark, small_dir).rule_inputs())
+    plan = counted._jdf.queryExecution().optimizedPlan().toString().split("InMemoryRelation")[0]
+    assert plan.count("Window [") == 4
